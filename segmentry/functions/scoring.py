@@ -9,16 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from segmentry.functions.vectors import l2_normalized_values, scaled
 from segmentry.models import CentreModel, Network
 from segmentry.schema import SEGMENT_COLUMN, WINNER_FEATURES
 
-NEAREST_TYPE = "struct<distance:double,cluster:int>"
-
-
 def nearest_of(xs: list[Column], centres: dict[int, list[float]]) -> Column:
     """struct(distance, cluster) of the centre nearest to point ``xs``.
 
@@ -62,33 +59,46 @@ def _sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 
 
-def network_logits(net: Network, inputs: list[Column]) -> tuple[Column, Column]:
-    """(z_0, z_1): output-layer pre-activations of the network for ``inputs``."""
-    hidden = []
-    for weights, bias in zip(net.hidden_weights, net.hidden_bias):
-        z = reduce(lambda a, b: a + b, [F.lit(float(w)) * x for w, x in zip(weights, inputs)], F.lit(float(bias)))
-        hidden.append(_sigmoid(z))
-    outs = []
-    for weights, bias in zip(net.output_weights, net.output_bias):
-        outs.append(reduce(lambda a, b: a + b, [F.lit(float(w)) * h for w, h in zip(weights, hidden)], F.lit(float(bias))))
-    return outs[0], outs[1]
+def _per_segment(values: dict[int, Column]) -> Column:
+    expr = None
+    for size in sorted(values):
+        cond = F.col(SEGMENT_COLUMN) == size
+        expr = F.when(cond, values[size]) if expr is None else expr.when(cond, values[size])
+    return expr
+
+
+def _weighted_sum(weights: list[float], inputs: list[Column], bias: float) -> Column:
+    return reduce(lambda a, b: a + b, [F.lit(float(w)) * x for w, x in zip(weights, inputs)], F.lit(float(bias)))
 
 
-def win_scores(nets: dict[int, Network]) -> Column:
-    """struct(probability, prediction) from the row's segment network.
+def with_win_scores(df: DataFrame, nets: dict[int, Network], probability: str = "probability",
+                    prediction: str = "prediction") -> DataFrame:
+    """Add the row's segment-network win probability and prediction.
 
     Inputs are the seven winner features divided by the row's Euclidean
-    length. probability is the softmax share of output 1; prediction is 1.0
-    when output 1's logit is strictly larger.
+    length. Hidden units are sigmoids; the output is a softmax over two
+    units, so probability = 1 / (1 + exp(z_0 - z_1)) and prediction is 1.0
+    when z_1 > z_0. Inputs, hidden units and logits are projected in stages,
+    so each is computed once per row and the generated code stays small.
     """
+    n_in, n_hidden, _ = next(iter(nets.values())).layers
     inputs = l2_normalized_values(WINNER_FEATURES)
-    expr = None
-    for size in sorted(nets):
-        z0, z1 = network_logits(nets[size], inputs)
-        scored = F.struct(
-            (F.lit(1.0) / (F.lit(1.0) + F.exp(z0 - z1))).alias("probability"),
-            F.when(z1 > z0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("prediction"),
-        )
-        cond = F.col(SEGMENT_COLUMN) == size
-        expr = F.when(cond, scored) if expr is None else expr.when(cond, scored)
-    return expr
+    staged = df.select("*", *[x.alias(f"_in{i}") for i, x in enumerate(inputs)])
+    xs = [F.col(f"_in{i}") for i in range(n_in)]
+    hidden = {
+        t: _per_segment({s: _sigmoid(_weighted_sum(n.hidden_weights[t], xs, n.hidden_bias[t])) for s, n in nets.items()})
+        for t in range(n_hidden)
+    }
+    staged = staged.select("*", *[h.alias(f"_hidden{t}") for t, h in hidden.items()])
+    hs = [F.col(f"_hidden{t}") for t in range(n_hidden)]
+    logits = [
+        _per_segment({s: _weighted_sum(n.output_weights[o], hs, n.output_bias[o]) for s, n in nets.items()})
+        for o in range(2)
+    ]
+    staged = staged.select("*", logits[0].alias("_z0"), logits[1].alias("_z1"))
+    z0, z1 = F.col("_z0"), F.col("_z1")
+    return staged.select(
+        *[F.col(c) for c in df.columns],
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(z0 - z1))).alias(probability),
+        F.when(z1 > z0, F.lit(1.0)).when(z0.isNotNull(), F.lit(0.0)).alias(prediction),
+    )

@@ -31,6 +31,8 @@ from segmentry.sources import landed
 from segmentry.sources.files import lines_of_files
 
 COUNTS_COMMITTED = "_SUCCESS"
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_lines_stream(spark: SparkSession, landing_root: str, glob: str = "*.csv",
@@ -38,6 +40,7 @@ def landed_lines_stream(spark: SparkSession, landing_root: str, glob: str = "*.c
     """Landed CSV files under ``landing_root`` as a stream of (file_name, line_no, line)."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
     )
