@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.scoring import nearest_of, nearest_stored_centre
@@ -80,18 +80,18 @@ def centre_grid(spark, models: dict[int, CentreModel]) -> DataFrame:
 def style_profile(assigned: DataFrame, grid: DataFrame, means: dict[str, str]) -> DataFrame:
     """Rows, averages and share per stored centre, including centres with no rows.
 
-    The aggregate has one row per stored centre; the grid and the per-segment
-    totals are both bounded by the model size, so their joins are broadcasts.
+    The data is aggregated once, to one row per stored centre. The grid join
+    and the per-segment totals then work on that model-sized frame (a
+    broadcast and a window over a few dozen rows), never on the data.
     """
     per_cluster = assigned.groupBy(SEGMENT_COLUMN, "cluster").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(as_double(src)).alias(out) for out, src in means.items()]
     )
     full = F.broadcast(grid).join(per_cluster, on=[SEGMENT_COLUMN, "cluster"], how="left")
     full = full.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
-    totals = full.groupBy(SEGMENT_COLUMN).agg(F.sum("n_rows").alias("_segment_rows"))
-    share = F.when(F.col("_segment_rows") > 0, F.col("n_rows") / F.col("_segment_rows"))
-    with_share = full.join(F.broadcast(totals), on=SEGMENT_COLUMN).withColumn("share", share)
-    return with_share.select(SEGMENT_COLUMN, "cluster", "n_rows", *means.keys(), "share")
+    segment_rows = F.sum("n_rows").over(Window.partitionBy(SEGMENT_COLUMN))
+    share = F.when(segment_rows > 0, F.col("n_rows") / segment_rows)
+    return full.select(SEGMENT_COLUMN, "cluster", "n_rows", *means.keys(), share.alias("share"))
 
 
 def winner_rates(assigned: DataFrame, grid: DataFrame) -> DataFrame:
