@@ -33,17 +33,17 @@ def stored_models(spark: SparkSession, tables_dir: str) -> dict[tuple[str, int],
 
 def assign_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each active row with usable distances and its nearest stored movement centre."""
-    return clustering.assign_movement(match_stats(spark, tables_dir), stored_models(spark, tables_dir))
+    return clustering.assign_movement(match_stats(spark, tables_dir, spread=True), stored_models(spark, tables_dir))
 
 
 def assign_combat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each active row with present combat features and its nearest stored combat centre."""
-    return clustering.assign_combat(match_stats(spark, tables_dir), stored_models(spark, tables_dir))
+    return clustering.assign_combat(match_stats(spark, tables_dir, spread=True), stored_models(spark, tables_dir))
 
 
 def assign_movement_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movement centres after scaling by deviations refitted on this batch."""
-    return clustering.assign_movement_refit(match_stats(spark, tables_dir), stored_models(spark, tables_dir))
+    return clustering.assign_movement_refit(match_stats(spark, tables_dir, spread=True), stored_models(spark, tables_dir))
 
 
 def scaler_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def scaler_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     assignments is needed.
     """
     models = stored_models(spark, tables_dir)
-    refit = clustering.assign_movement_refit(match_stats(spark, tables_dir), models)
+    refit = clustering.assign_movement_refit(match_stats(spark, tables_dir, spread=True), models)
     stored = clustering.nearest_stored_centre(clustering.models_for(models, "movement"))
     both = refit.withColumn("stored_cluster", stored["cluster"])
     agg = both.groupBy(SEGMENT_COLUMN).agg(
@@ -65,7 +65,7 @@ def scaler_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and segment: assigned rows and their summed squared distance to the nearest centre."""
-    df = match_stats(spark, tables_dir)
+    df = match_stats(spark, tables_dir, spread=True)
     models = stored_models(spark, tables_dir)
     movement = clustering.cost_by_segment(clustering.assign_movement(df, models)).withColumn("model", F.lit("movement"))
     combat = clustering.cost_by_segment(clustering.assign_combat(df, models)).withColumn("model", F.lit("combat"))
@@ -90,20 +90,20 @@ def cluster_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movement_style_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = stored_models(spark, tables_dir)
-    assigned = clustering.assign_movement(match_stats(spark, tables_dir), models)
+    assigned = clustering.assign_movement(match_stats(spark, tables_dir, spread=True), models)
     grid = clustering.centre_grid(spark, clustering.models_for(models, "movement"))
     return clustering.style_profile(assigned, grid, MOVEMENT_MEANS)
 
 
 def combat_style_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = stored_models(spark, tables_dir)
-    assigned = clustering.assign_combat(match_stats(spark, tables_dir), models)
+    assigned = clustering.assign_combat(match_stats(spark, tables_dir, spread=True), models)
     grid = clustering.centre_grid(spark, clustering.models_for(models, "combat"))
     return clustering.style_profile(assigned, grid, COMBAT_MEANS)
 
 
 def style_winner_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = match_stats(spark, tables_dir)
+    df = match_stats(spark, tables_dir, spread=True)
     models = stored_models(spark, tables_dir)
     parts = []
     for name, assign in (("movement", clustering.assign_movement), ("combat", clustering.assign_combat)):
@@ -124,7 +124,7 @@ def scale_invariance_check(spark: SparkSession, tables_dir: str, factor: float =
     """
     models = stored_models(spark, tables_dir)
     movement = clustering.models_for(models, "movement")
-    rows = clustering.movement_rows(match_stats(spark, tables_dir))
+    rows = clustering.movement_rows(match_stats(spark, tables_dir, spread=True))
     k = F.lit(float(factor))
 
     def copy_scale(f: str) -> str:
