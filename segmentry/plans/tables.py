@@ -79,6 +79,7 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distinct rows, matches and handles."""
     return quality.distinct_counts(match_stats(spark, tables_dir))
 
 
@@ -95,7 +96,8 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.column_profile(match_stats(spark, tables_dir))
+    """Per-column profile; 17 exact distinct counts expand each row 18 times, so the rows are spread first."""
+    return quality.column_profile(match_stats(spark, tables_dir, spread=True))
 
 
 def invalid_feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:
