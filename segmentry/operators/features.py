@@ -34,9 +34,14 @@ def segment_scales(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def with_segment_scales(df: DataFrame, features: list[str]) -> DataFrame:
-    """Attach each row's segment deviations; the statistics frame is broadcast (one row per segment)."""
-    stats = segment_scales(df, features)
-    return df.join(F.broadcast(stats), on=SEGMENT_COLUMN, how="inner")
+    """Attach each row's segment deviations for rows of the modelled segments.
+
+    The statistics come from rows of the modelled segments only, so the
+    broadcast frame has at most one row per segment (three rows).
+    """
+    rows = df.filter(rules.in_segments())
+    stats = segment_scales(rows, features)
+    return rows.join(F.broadcast(stats), on=SEGMENT_COLUMN, how="inner")
 
 
 def assembled(df: DataFrame, features: list[str] = WINNER_FEATURES, name: str = "features") -> DataFrame:
