@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Upper bound on parameter rows collected from a model table; a larger table is
 # not a model and is refused rather than pulled onto the driver.
@@ -174,7 +173,3 @@ def networks_from_table(weights: DataFrame) -> dict[int, Network]:
 def networks_frame(spark, nets: dict[int, Network]) -> DataFrame:
     rows = [row for size in sorted(nets) for row in nets[size].weight_rows()]
     return spark.createDataFrame(rows, "party_size int, layer int, to_unit int, from_unit int, weight double")
-
-
-def literal(value: float):
-    return F.lit(float(value))

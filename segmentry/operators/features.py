@@ -110,7 +110,3 @@ def classifier_feature_frame(df: DataFrame) -> DataFrame:
         l2_normalized(WINNER_FEATURES).alias("features"),
         F.when(F.col("team_placement") == 1, F.lit(1)).otherwise(F.lit(0)).alias("survived"),
     )
-
-
-def label_column() -> Column:
-    return rules.won()
