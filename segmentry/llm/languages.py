@@ -25,6 +25,7 @@ from segmentry.llm.tables import documents
 SAMPLE_CHARS = 40_000  # labelled text behind each automaton
 CALIBRATION_CHARS = 40_000  # further text for the average phrases per character
 MAX_LANGUAGES = 200
+SLICE_CHARS = 2_000_000  # text that is parsed at once in a task
 WINDOW = 1024  # texts are parsed in windows of so many letters, each beginning a new phrase
 UNKNOWN = "und"
 NOT_LETTERS = r"[^\p{L}\p{M}]+"
@@ -81,7 +82,7 @@ def parsing_table(step: np.ndarray) -> np.ndarray:
     width = step.shape[1]
     begin = np.maximum(step[0], 0)
     rows = np.where(step >= 0, step, begin) * width
-    return (rows * 2 + (step < 0)).astype(np.int64).ravel()
+    return (rows * 2 + (step < 0)).astype(np.int32).ravel()
 
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
@@ -89,7 +90,7 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     lengths = np.array([len(t) for t in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     place = np.searchsorted(model.letters, points).clip(max=max(len(model.letters) - 1, 0))
-    codes = np.where(model.letters[place] == points, place + 1, 0).astype(np.int64)
+    codes = np.where(model.letters[place] == points, place + 1, 0).astype(np.int32)
     windows = -(-lengths // WINDOW)
     owner = np.repeat(np.arange(len(texts)), windows)
     first = np.cumsum(windows) - windows
@@ -181,7 +182,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = [i for i, text in enumerate(values) if text]
         if known and model.languages:
             lengths = np.array([len(values[i]) for i in known])
-            rates = phrase_counts([values[i] for i in known], model) / lengths[:, None] / np.array(model.usual_rate)
+            slices = np.split(np.array(known), np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_CHARS)) + 1)
+            counts = np.concatenate([phrase_counts([values[i] for i in part], model) for part in slices])
+            rates = counts / lengths[:, None] / np.array(model.usual_rate)
             best = rates.argmin(axis=1)
             ranked = np.sort(rates, axis=1)
             lead = 1 - ranked[:, 0] / ranked[:, 1] if rates.shape[1] > 1 else np.ones(len(known))
