@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from segmentry.llm.tables import WORD, documents, staged
 
 SYMBOLS = "#*$%&|<>"
+PLAIN_WORD = r"(?<!\S)[\p{L}'’-]++[.,;:!?]?+(?!\S)"  # letters, and one punctuation mark at most
 BLANKS = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -78,6 +79,7 @@ def measured(docs: DataFrame) -> DataFrame:
         let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("different"))).alias("lines"),
         (text_length - F.length(F.translate(text, "!?", ""))).alias("n_shouts"),
         (text_length - F.length(F.regexp_replace(text, r"\p{Lu}+", ""))).alias("n_capitals"),
+        F.regexp_count(text, F.lit(PLAIN_WORD)).alias("n_plain_words"),
     ).select(
         "doc_id",
         F.col("words.n").cast("long").alias("n_words"),
@@ -88,6 +90,7 @@ def measured(docs: DataFrame) -> DataFrame:
         F.col("lines.n").alias("n_lines"),
         "n_shouts",
         "n_capitals",
+        "n_plain_words",
     )
 
 
@@ -106,6 +109,7 @@ def votes() -> dict[str, Column]:
         "repeated_words": _vote(F.col("n_repeat_words") / words, 0.1, 0.3),
         "shouting": _vote(F.col("n_shouts") / words, 0.1, 0.3),
         "capitals": _vote(F.col("n_capitals") / letters, 0.15, 0.4),
+        "plain_words": _vote(1 - F.col("n_plain_words") / words, 0.15, 0.4),
         "word_length": F.when(mean_length.between(3.5, 8), 1).when(~mean_length.between(2.5, 12), -1).otherwise(0),
     }
 
