@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from itertools import chain
 
@@ -36,6 +37,9 @@ WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.iinfo(np.int64).max
 SLICE_CHARS = 4_000_000  # text whose words are searched together
+CACHED_WORDS = 600_000  # words whose pieces a process remembers
+
+_known: dict[str, dict[str, bytes]] = {}  # by model: the ids of words as 32-bit numbers
 
 
 class PieceModel:
@@ -45,6 +49,7 @@ class PieceModel:
         import sentencepiece
 
         processor = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.path = path
         size = processor.get_piece_size()
         names = [processor.id_to_piece(i) for i in range(size)]
         self.bytes = [-1] * 256
@@ -143,7 +148,7 @@ class PieceModel:
         return fits[back]
 
     def search(self, words: list[str]) -> list[list[int]]:
-        """The pieces of words of equal length, -1 for an unknown character."""
+        """The pieces of words of equal length; characters that the model lacks are `unknown`."""
         length = len(words[0])
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), length)
         hashes = self._prefix_hashes(codes.astype(np.uint64))
@@ -176,28 +181,33 @@ class PieceModel:
         head = max(0, n - 4 * longest) // longest if n > 8 * longest else 0
         return [self._ids[SPACE * longest]] * head + [self._ids[s] for s in self._merge([SPACE] * (n - head * longest))]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of each text."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text. Words met before in this process are looked up, new ones searched for together."""
         split = [WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        known = _known.setdefault(self.path, {})
+        words = set(chain.from_iterable(split))
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = [w for w in words if w not in known]
         # A word takes up at most one of the blanks before it.
+        extra = {w: len(w) - len(w.lstrip(SPACE)) - 1 for w in new if w.startswith(SPACE * 2)}
         by_length: dict[int, set[str]] = defaultdict(set)
-        words = set(chain.from_iterable(split))
-        extra = {w: max(0, len(w) - len(w.lstrip(SPACE)) - 1) for w in words if w.startswith(SPACE * 2)}
-        for word in words:
+        for word in new:
             core = word[extra.get(word, 0):]
             by_length[len(core)].add(core)
-        known: dict[str, list[int]] = {}
         for group in by_length.values():
             names = list(group)
             for name, ids in zip(names, self.search(names)):
-                if self.unknown in ids:
-                    ids = self._with_bytes(name, ids)
-                known[name] = ids
+                known[name] = self._packed(self._with_bytes(name, ids) if self.unknown in ids else ids)
         for word, n in extra.items():
-            ids = known[word[n:]]
+            ids = np.frombuffer(known[word[n:]], np.int32).tolist()
             alone = ids[0] == self._ids[SPACE]
-            known[word] = self.blanks(n + alone) + ids[alone:]
-        return [list(chain.from_iterable(map(known.__getitem__, x))) for x in split]
+            known[word] = self._packed(self.blanks(n + alone) + ids[alone:])
+        return [np.frombuffer(b"".join(map(known.__getitem__, x)), np.int32) for x in split]
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
 
     def _with_bytes(self, name: str, ids: list[int]) -> list[int]:
         out, at = [], 0
@@ -232,7 +242,7 @@ def codec(spark: SparkSession, path: str) -> tuple:
                 chars += len(text)
             if chars > SLICE_CHARS or i == len(values) - 1:
                 for k, ids in zip(waiting, model.value.encode([values[k] for k in waiting])):
-                    out[k] = np.array(ids, np.int32)
+                    out[k] = ids
                 waiting, chars = [], 0
         return pa.array(out, pa.list_(pa.int32()))
 
