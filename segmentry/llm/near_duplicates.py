@@ -11,10 +11,11 @@ postings, among them all very common ones, are skipped. A class whose
 postings are mostly its own can have no partner and drops out at once.
 
 What is wanted are groups, so pairs that are connected already need no test.
-First each class is compared with one member of each of its postings, picked
-at random, which joins large groups at a cost linear in their size. Then
-what is still apart inside a posting is compared in full. Every link is
-confirmed on the full sets.
+In a few turns, each class is compared with one member of each of its
+postings, picked at random, which joins large groups at a cost linear in their
+size. Then what is still apart inside a posting is compared in full. One bit
+per coordinate travels with each posting, enough to pass over nearly all pairs
+that have little in common. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ from segmentry.llm.tables import NOT_WORD, documents, staged
 
 COORDINATES = 64
 MATCHES = 36
+DIFFERENT_BITS = 20  # similar signatures differ in at most so many of their last bits, but for one pair in a million
+STAR_TURNS = 3
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
@@ -67,9 +70,9 @@ def _word_hashes(text: Column) -> Column:
 
 
 def sketches(text: Column, width: int) -> Column:
-    """``digest`` of the set of shingles (null for an empty one), its ``size`` and its ``signature``."""
+    """``digest`` of the set of shingles (null for an empty one), its ``size``, its ``signature`` and the ``bits`` of that."""
 
-    @F.arrow_udf("struct<digest binary, size long, signature array<int>>")
+    @F.arrow_udf("struct<digest binary, size long, signature array<int>, bits long>")
     def sketch(words: pa.Array) -> pa.Array:
         values, ends = words.values.to_numpy(False), words.offsets.to_numpy()
         digests, sizes, signatures = [], [], []
@@ -78,9 +81,10 @@ def sketches(text: Column, width: int) -> Column:
             digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
             sizes.append(len(shingles))
             signatures.append(_signature(shingles) if len(shingles) else None)
+        bits = [None if s is None else int(np.packbits(s & 1).view(np.int64)[0]) for s in signatures]
         return pa.StructArray.from_arrays(
-            [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.list_(pa.int32()))],
-            ["digest", "size", "signature"],
+            [pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.list_(pa.int32())), pa.array(bits, pa.int64())],
+            ["digest", "size", "signature", "bits"],
         )
 
     return sketch(_word_hashes(text))
@@ -119,9 +123,9 @@ def common_shingles() -> Column:
 
 
 def rare_postings(classes: DataFrame) -> DataFrame:
-    """The postings (``id``, ``size``, ``key``) through which each of ``classes`` must meet its partners."""
-    postings = classes.select("id", "size", F.posexplode("signature").alias("coordinate", "value")).select(
-        "id", "size", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("key")
+    """The postings (``id``, ``size``, ``bits``, ``key``) through which each of ``classes`` must meet its partners."""
+    postings = classes.select("id", F.posexplode("signature").alias("coordinate", "value")).select(
+        "id", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("key")
     )
     shared = postings.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
     # Postings that a class has to itself are its rarest; only the rest of the prefix is left to search.
@@ -130,10 +134,11 @@ def rare_postings(classes: DataFrame) -> DataFrame:
     searched = F.slice(F.array_sort("shared"), F.lit(1), F.greatest(F.lit(prefix) - own, F.lit(0)))
     return (
         postings.join(shared, "key")
-        .groupBy("id", "size")
+        .groupBy("id")
         .agg(F.collect_list(F.struct("n", "key")).alias("shared"))  # at most COORDINATES entries
-        .select("id", "size", F.explode(searched).alias("posting"))
-        .select("id", "size", F.col("posting.key").alias("key"))
+        .select("id", F.explode(searched).alias("posting"))
+        .select("id", F.col("posting.key").alias("key"))
+        .join(classes.select("id", "size", "bits"), "id")
     )
 
 
@@ -179,41 +184,38 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _may_match(other: str) -> Column:
+    """Whether sizes and bits allow a posting's class to be similar to the one in the struct ``other``."""
+    size, other_size = F.col("size"), F.col(f"{other}.size")
+    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col(f"{other}.bits")))
+    return (
+        (F.col("component") != F.col(f"{other}.component"))
+        & (100 * F.least(size, other_size) >= SIMILAR_PERCENT * F.greatest(size, other_size))
+        & (apart <= DIFFERENT_BITS)
+    )
+
+
 def class_links(classes: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
     """Links that connect all classes with a chain of similar ones between them."""
-    fits = lambda a, b: (100 * F.least(a, b) >= SIMILAR_PERCENT * F.greatest(a, b))
-    pick = F.min_by(F.struct(F.col("id").alias("b"), F.col("size").alias("size_b")), F.xxhash64("id", "key"))
-    picked = postings.groupBy("key").agg(pick.alias("pick"))
-    first = (
-        postings.join(picked, "key")
-        .filter((F.col("id") != F.col("pick.b")) & fits(F.col("size"), F.col("pick.size_b")))
-        .select(F.greatest("id", "pick.b").alias("a"), F.least("id", "pick.b").alias("b"))
-        .distinct()
-    )
-    links = staged(confirmed(first, sets), "links")
-    grouped = postings.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    grouped = staged(grouped, "postings")
+    member = F.struct("id", "size", "bits", "component")
+    pairs = lambda joined: joined.filter(_may_match("other")).select(
+        F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")
+    ).distinct()
+    grouped, links = postings.withColumn("component", F.col("id")), None
+    for turn in range(STAR_TURNS):
+        picked = grouped.groupBy("key").agg(F.min_by(member, F.xxhash64("id", "key", F.lit(turn))).alias("other"))
+        found = staged(confirmed(pairs(grouped.join(picked, "key")), sets), "links")
+        links = found if links is None else links.union(found)
+        grouped = postings.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        grouped = staged(grouped, "postings")
     # In each posting the largest component needs no tests within itself.
     parts = grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts"))
     apart = grouped.join(largest.filter("parts > 1"), "key").filter("component <> largest").drop("largest", "parts")
-    others = grouped.select(
-        "key", F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b")
-    )
-    rest = (
-        apart.join(others, "key")
-        .filter((F.col("component") != F.col("component_b")) & fits(F.col("size"), F.col("size_b")))
-        .select(F.greatest("id", "b").alias("a"), F.least("id", "b").alias("b"))
-        .distinct()
-    )
-    agreeing = classes.select("id", "signature")
+    rest = pairs(apart.join(grouped.select("key", member.alias("other")), "key"))
+    signature = lambda x: classes.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"))
     matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    likely = (
-        rest.join(agreeing.withColumnsRenamed({"id": "a", "signature": "signature_a"}), "a")
-        .join(agreeing.withColumnsRenamed({"id": "b", "signature": "signature_b"}), "b")
-        .filter(matches >= MATCHES)
-        .select("a", "b")
-    )
+    likely = rest.join(signature("a"), "a").join(signature("b"), "b").filter(matches >= MATCHES).select("a", "b")
     return links.union(staged(confirmed(likely, sets), "links"))
 
 
@@ -229,7 +231,7 @@ def with_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rows = staged(texts.select("doc_id", F.struct(sketches(F.col("text"), width).alias("s")).alias("x")).select("doc_id", "x.s.*"), "sketches")
     classes = rows.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("bits").alias("bits")
     )
     classes = staged(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     postings = staged(rare_postings(classes), "postings")
