@@ -87,7 +87,7 @@ def style_profile(assigned: DataFrame, grid: DataFrame, means: dict[str, str]) -
     per_cluster = assigned.groupBy(SEGMENT_COLUMN, "cluster").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(as_double(src)).alias(out) for out, src in means.items()]
     )
-    full = F.broadcast(grid).join(per_cluster, on=[SEGMENT_COLUMN, "cluster"], how="left")
+    full = grid.join(F.broadcast(per_cluster), on=[SEGMENT_COLUMN, "cluster"], how="left")
     full = full.withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint"))
     segment_rows = F.sum("n_rows").over(Window.partitionBy(SEGMENT_COLUMN))
     share = F.when(segment_rows > 0, F.col("n_rows") / segment_rows)
@@ -99,7 +99,7 @@ def winner_rates(assigned: DataFrame, grid: DataFrame) -> DataFrame:
     per_cluster = assigned.groupBy(SEGMENT_COLUMN, "cluster").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("team_placement") == 1).alias("n_winners")
     )
-    full = F.broadcast(grid).join(per_cluster, on=[SEGMENT_COLUMN, "cluster"], how="left")
+    full = grid.join(F.broadcast(per_cluster), on=[SEGMENT_COLUMN, "cluster"], how="left")
     n = F.coalesce("n_rows", F.lit(0)).cast("bigint")
     w = F.coalesce("n_winners", F.lit(0)).cast("bigint")
     return full.select(
@@ -171,7 +171,7 @@ def centre_table(spark, models: dict[int, CentreModel], members: DataFrame) -> D
     params = spark.createDataFrame(
         rows, "party_size int, cluster int, feature string, position int, centre double, scale double"
     )
-    joined = F.broadcast(params).join(members, on=[SEGMENT_COLUMN, "cluster"], how="left")
+    joined = params.join(F.broadcast(members), on=[SEGMENT_COLUMN, "cluster"], how="left")
     return joined.select(
         SEGMENT_COLUMN, "cluster", "feature", "position", "centre", "scale",
         F.coalesce("n_members", F.lit(0)).cast("bigint").alias("n_members"),

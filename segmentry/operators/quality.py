@@ -92,31 +92,36 @@ def cleaning_report(df: DataFrame) -> DataFrame:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: nulls, NaN, padded and empty text, exact distinct values."""
+    """Per column: nulls, NaN, padded and empty text, exact distinct values.
+
+    Each cell becomes a narrow (column, value) row. Equal values are counted
+    where they lie before anything is shuffled, so a frequent value is no hot
+    key, and no row is carried along once per distinct count.
+    """
     fields = [f for f in df.schema.fields if f.name in TABLE_COLUMNS]
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for f in fields:
-        c = F.col(f.name)
-        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        is_text = isinstance(f.dataType, T.StringType)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__n_null"),
-            (F.count_if(F.isnan(c)) if is_double else F.lit(0)).alias(f"{f.name}__n_nan"),
-            (F.count_if(c.rlike(r"^\s|\s$")) if is_text else F.lit(0)).alias(f"{f.name}__n_padded"),
-            (F.count_if(c.rlike(r"^\s*$")) if is_text else F.lit(0)).alias(f"{f.name}__n_empty"),
-            F.count_distinct(c).alias(f"{f.name}__n_distinct"),
-        ]
-    wide = df.agg(*aggs)
-    entries = [
+    cells = [
         F.struct(
             F.lit(i + 1).alias("ordinal"),
             F.lit(f.name).alias("column_name"),
-            *[F.col(f"{f.name}__{m}").cast("bigint").alias(m) for m in ("n_null", "n_nan", "n_padded", "n_empty", "n_distinct")],
+            F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
+            # Negative zero equals zero.
+            (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name))
+            .cast("string").alias("value"),
         )
         for i, f in enumerate(fields)
     ]
-    long = wide.select("n_rows", F.inline(F.array(*entries)))
-    return long.select("ordinal", "column_name", "n_rows", "n_null", "n_nan", "n_padded", "n_empty", "n_distinct")
+    keys = ["ordinal", "column_name"]
+    values = df.select(F.inline(F.array(*cells))).groupBy(*keys, "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    value, total = F.col("value"), lambda when: F.sum(F.when(when, F.col("n")).otherwise(0)).cast("bigint")
+    doubles = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    return values.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        total(value.isNull()).alias("n_null"),
+        total(F.col("column_name").isin(doubles) & (value == "NaN")).alias("n_nan"),
+        total(F.col("is_text") & value.rlike(r"^\s|\s$")).alias("n_padded"),
+        total(F.col("is_text") & value.rlike(r"^\s*$")).alias("n_empty"),
+        F.count("value").cast("bigint").alias("n_distinct"),
+    )
 
 
 def invalid_features(df: DataFrame, features: list[str] = WINNER_FEATURES) -> DataFrame:
@@ -210,7 +215,9 @@ def late_landings(df: DataFrame) -> DataFrame:
     """Per landing day: rows, rows landing more than a day after the match, undated rows, worst delay."""
     prefix = F.substring("date", 1, 10)
     match_day = F.when(prefix.rlike(DATE_PREFIX_PATTERN), F.try_to_date(prefix, "yyyy-MM-dd"))
-    dated = df.select(F.to_date("loaded_at").alias("landing_day"), match_day.alias("match_day"))
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    landing_day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    dated = df.select(landing_day.alias("landing_day"), match_day.alias("match_day"))
     delay = F.datediff("landing_day", "match_day")
     return dated.groupBy("landing_day").agg(
         F.count(F.lit(1)).alias("n_rows"),

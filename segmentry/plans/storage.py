@@ -33,7 +33,7 @@ def cluster_model_store(spark: SparkSession, tables_dir: str, store: str | None
     """Save the six k-means models with their scales to a store and return them as loaded back."""
     root = store or new_work_dir(spark, "model-store")
     models = centre_models_from_tables(read_table(spark, tables_dir, "model_centres"), read_table(spark, tables_dir, "model_scales"))
-    model_store.save_centre_models(spark, models, root)
+    model_store.add_models(spark, root, models)
     loaded = model_store.load_centre_models(spark, root)
     return centre_models_frame(spark, loaded)
 
@@ -42,6 +42,6 @@ def classifier_model_store(spark: SparkSession, tables_dir: str, store: str | No
     """Save the three winner networks to a store and return their weights as loaded back."""
     root = store or new_work_dir(spark, "model-store")
     nets = networks_from_table(read_table(spark, tables_dir, "mlp_weights"))
-    model_store.save_networks(spark, nets, root)
+    model_store.add_models(spark, root, networks=nets)
     return networks_frame(spark, model_store.load_networks(spark, root))
 

@@ -96,8 +96,8 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def column_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-column profile; 17 exact distinct counts expand each row 18 times, so the rows are spread first."""
-    return quality.column_profile(match_stats(spark, tables_dir, spread=True))
+    """Per column: nulls, NaN, padded and empty text, and exact distinct values."""
+    return quality.column_profile(match_stats(spark, tables_dir))
 
 
 def invalid_feature_report(spark: SparkSession, tables_dir: str) -> DataFrame:

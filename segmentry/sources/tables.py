@@ -4,46 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Hash keys used to spread a table whose scan yields fewer splits than the
-# session has task slots. The keys are near-unique, so the spread is even.
-SPREAD_KEYS: dict[str, list[str]] = {
-    "match_stats": ["file_name", "match_id", "player_name", "team_id"],
-    "csv_lines": ["file_name", "line_no"],
-}
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A Parquet table ``<tables_dir>/<name>.parquet``; filters and projections push into the scan."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-def table_path(tables_dir: str, name: str) -> str:
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
+def match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The historic player-match table: 15 player columns, then file_name and loaded_at."""
+    return read_table(spark, tables_dir, "match_stats")
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """A Parquet table ``<tables_dir>/<name>.parquet``; filters and projections push into the scan.
 
-    A table stored as very few row groups scans in very few tasks, which
-    leaves most task slots idle for per-row work. When ``spread`` is set and
-    the scan has fewer splits than the session's default parallelism, rows
-    are hash-partitioned across all slots; filters and column pruning still
-    apply below that exchange. Large tables (many files or row groups) are
-    read as they are, with no extra shuffle.
-    """
-    df = spark.read.parquet(table_path(tables_dir, name))
-    keys = SPREAD_KEYS.get(name)
-    if spread and keys:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots, *keys)
-    return df
-
-
-def match_stats(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    """The historic player-match table: 15 player columns, then file_name and loaded_at.
-
-    Jobs doing heavy per-row work (scoring, training) pass ``spread=True``;
-    single aggregations read the table as it is.
-    """
-    return read_table(spark, tables_dir, "match_stats", spread=spread)
-
-
-def csv_lines(spark: SparkSession, tables_dir: str, spread: bool = True) -> DataFrame:
-    """Raw lines of landed CSV files: file_name, line_no, line (every line is parsed, so spread by default)."""
-    return read_table(spark, tables_dir, "csv_lines", spread=spread)
+def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines of landed CSV files: file_name, line_no, line."""
+    return read_table(spark, tables_dir, "csv_lines")
