@@ -78,11 +78,16 @@ def suffix_automaton(text: list[int], width: int) -> np.ndarray:
 
 
 def parsing_table(step: np.ndarray) -> np.ndarray:
-    """Next rows for greedy parsing: where no phrase goes on, the next one begins with the same letter."""
-    width = step.shape[1]
-    begin = np.maximum(step[0], 0)
-    rows = np.where(step >= 0, step, begin) * width
-    return (rows * 2 + (step < 0)).astype(np.int32).ravel()
+    """Next rows for greedy parsing: where no phrase goes on, the next one begins with the same letter.
+
+    The last row is where parsing starts, and where it goes on after a letter
+    that the sample lacks, which is a phrase of its own.
+    """
+    states, width = step.shape
+    begin = np.where(step[0] >= 0, step[0], states)
+    rows = np.vstack([np.where(step >= 0, step, begin), begin]) * width
+    begins = np.vstack([step < 0, np.ones(width, bool)])
+    return (rows * 2 + begins).astype(np.int32).ravel()
 
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
@@ -101,8 +106,8 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     start, size, owner = start[order], size[order], owner[order]
     active = np.searchsorted(-size, -np.arange(WINDOW), side="left")  # windows longer than each offset
     counts = np.zeros((len(texts), len(model.tables)), np.int64)
-    rows = [np.zeros(len(owner), np.int64) for _ in model.tables]
-    phrases = [np.ones(len(owner), np.int64) for _ in model.tables]
+    rows = [np.full(len(owner), len(table) - len(model.letters) - 1) for table in model.tables]
+    phrases = [np.zeros(len(owner), np.int64) for _ in model.tables]
     for offset in range(int(size[0]) if len(size) else 0):
         n = active[offset]
         letters = codes[start[:n] + offset]
