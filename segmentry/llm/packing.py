@@ -32,7 +32,9 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 GROUPS = 64  # groups of large lengths
 LARGE = 8  # lengths above a LARGE-th of the capacity are large
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000  # words whose ids a process remembers
+
+_known: dict[str, dict[str, bytes]] = {}  # by tokenizer: the ids of words
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_OF_TEXT) -> DataFrame:
@@ -41,20 +43,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids
     before it), ``length`` and ``ids`` as little-endian unsigned 32-bit
     numbers. A null or empty text consists of the end id alone. The tokenizer
-    must drop white space; each different word is tokenized once per task.
+    must drop white space; a process tokenizes a word once for as long as it remembers it.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, split = load_tokenizer(tokenizer_path), re.compile(NOT_WORD).split
-        end, known = np.array([end_id], "<u4").tobytes(), {"": b""}
+        end, known = np.array([end_id], "<u4").tobytes(), _known.setdefault(tokenizer_path, {"": b""})
         for batch in batches:
             columns: tuple[list, ...] = ([], [], [], [], [])
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = split(text or "")
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                    known[""] = b""
                 if new := list({w for w in words if w not in known}):
-                    if len(known) > CACHED_WORDS:
-                        known = {"": b""}
-                        new = list(set(words) - {""})
                     for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                         known[word] = np.array(found.ids, "<u4").tobytes()
                 ids = b"".join([*map(known.__getitem__, words), end])
