@@ -248,7 +248,9 @@ def codec(spark: SparkSession, path: str) -> tuple:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x.as_py() is None else model.value.decode(x.as_py()) for x in ids], pa.string())
+        values, ends, given = ids.values.to_numpy(False), ids.offsets.to_numpy(), ids.is_valid().to_pylist()
+        texts = [model.value.decode(values[a:b].tolist()) if ok else None for a, b, ok in zip(ends[:-1], ends[1:], given)]
+        return pa.array(texts, pa.string())
 
     return encode, decode
 
