@@ -16,6 +16,7 @@ numbered per length in parallel and look up their own place.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -56,10 +57,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 if len(known) > CACHED_WORDS:
                     known.clear()
                     known[""] = b""
-                if new := list({w for w in words if w not in known}):
-                    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = np.array(found.ids, "<u4").tobytes()
-                ids = b"".join([*map(known.__getitem__, words), end])
+                found = list(map(known.get, words))
+                if None in found:
+                    new = list({w for w, ids in zip(words, found) if ids is None})
+                    for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                        known[word] = array("I", encoded.ids).tobytes()
+                    found = [known[w] if ids is None else ids for w, ids in zip(words, found)]
+                ids = b"".join([*found, end])
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     for column, value in zip(columns, (doc_id, piece, at // 4, len(part) // 4, part)):

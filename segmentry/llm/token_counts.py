@@ -32,8 +32,12 @@ _tokenizers: dict[str, object] = {}
 
 
 def load_tokenizer(path: str):
-    """The tokenizer stored at ``path``, loaded once per process, without truncation or padding."""
+    """The tokenizer stored at ``path``, loaded once per process, without truncation or padding.
+
+    Spark runs a process per core, so each tokenizer keeps to one thread.
+    """
     if path not in _tokenizers:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
