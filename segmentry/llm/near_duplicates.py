@@ -11,9 +11,9 @@ postings, among them all very common ones, are skipped. A class whose
 postings are mostly its own can have no partner and drops out at once.
 
 What is wanted are groups, so pairs that are connected already need no test.
-In a few turns, each class is compared with one member of each of its
-postings, picked at random, which joins large groups at a cost linear in their
-size. Then what is still apart inside a posting is compared in full. One bit
+In a few turns, one member of each posting is picked at random, and each class
+is compared with the closest of those it meets, which joins large groups at a
+cost linear in their size. Then what is still apart inside a posting is compared in full. One bit
 per coordinate travels with each posting, enough to pass over nearly all pairs
 that have little in common. Every link is confirmed on the full sets.
 """
@@ -184,14 +184,17 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _bits_apart(other: str) -> Column:
+    return F.bit_count(F.col("bits").bitwiseXOR(F.col(f"{other}.bits")))
+
+
 def _may_match(other: str) -> Column:
     """Whether sizes and bits allow a posting's class to be similar to the one in the struct ``other``."""
     size, other_size = F.col("size"), F.col(f"{other}.size")
-    apart = F.bit_count(F.col("bits").bitwiseXOR(F.col(f"{other}.bits")))
     return (
         (F.col("component") != F.col(f"{other}.component"))
         & (100 * F.least(size, other_size) >= SIMILAR_PERCENT * F.greatest(size, other_size))
-        & (apart <= DIFFERENT_BITS)
+        & (_bits_apart(other) <= DIFFERENT_BITS)
     )
 
 
@@ -204,7 +207,10 @@ def class_links(classes: DataFrame, sets: DataFrame, postings: DataFrame) -> Dat
     grouped, links = postings.withColumn("component", F.col("id")), None
     for turn in range(STAR_TURNS):
         picked = grouped.groupBy("key").agg(F.min_by(member, F.xxhash64("id", "key", F.lit(turn))).alias("other"))
-        found = staged(confirmed(pairs(grouped.join(picked, "key")), sets), "links")
+        met = grouped.join(picked, "key").filter(_may_match("other"))
+        nearest = met.groupBy("id").agg(F.min_by("other.id", F.struct(_bits_apart("other"), "other.id")).alias("other"))
+        star = nearest.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+        found = staged(confirmed(star, sets), "links")
         links = found if links is None else links.union(found)
         grouped = postings.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
         grouped = staged(grouped, "postings")
@@ -235,9 +241,11 @@ def with_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     )
     classes = staged(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     postings = staged(rare_postings(classes), "postings")
-    searched = postings.select("id").distinct().join(classes.select("id", "digest", "size"), "id")
-    sets = texts.select(F.struct(shingle_sets(F.col("text"), width).alias("s")).alias("x")).select("x.s.*")
-    sets = staged(sets.join(searched, "digest").groupBy("id", "size").agg(F.first("shingles").alias("shingles")), "sets")
+    searched = postings.select("id").distinct().join(classes.select("id", "digest", "size", "first"), "id")
+    sets = texts.select("doc_id", F.struct(shingle_sets(F.col("text"), width).alias("s")).alias("x")).select("doc_id", "x.s.*")
+    # One document stands for each class, so that many copies of a text do not meet in one task.
+    sets = sets.withColumnRenamed("digest", "of").join(searched, (F.col("of") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("first")))
+    sets = staged(sets.groupBy("id", "size").agg(F.first("shingles").alias("shingles")), "sets")
     groups = components(class_links(classes, sets, postings))
     member = classes.select("id", "digest", "first").join(groups, "id", "left")
     member = member.withColumn("component", F.coalesce("component", "id"))
