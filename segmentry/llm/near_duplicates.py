@@ -11,11 +11,14 @@ postings, among them all very common ones, are skipped. A class whose
 postings are mostly its own can have no partner and drops out at once.
 
 What is wanted are groups, so pairs that are connected already need no test.
-In a few turns, one member of each posting is picked at random, and each class
-is compared with the closest of those it meets, which joins large groups at a
-cost linear in their size. Then what is still apart inside a posting is compared in full. One bit
-per coordinate travels with each posting, enough to pass over nearly all pairs
-that have little in common. Every link is confirmed on the full sets.
+First each posting names the member that meets most others over all its
+postings: in a group of edited copies that is the text with the fewest edits,
+to which the others are closest. Each class is compared with the closest of
+the members named, which joins most of a large group at a cost linear in its
+size. All postings that named the same member then form one region, and what
+is still apart in a region is compared in tiles of bounded size: a tile counts
+matching coordinates, compares the full sets of those with enough of them, and
+returns links only, so that no pair of a large group becomes a row.
 """
 
 from __future__ import annotations
@@ -33,7 +36,8 @@ from segmentry.llm.tables import NOT_WORD, documents, staged
 COORDINATES = 64
 MATCHES = 36
 DIFFERENT_BITS = 20  # similar signatures differ in at most so many of their last bits, but for one pair in a million
-STAR_TURNS = 3
+TILE_SHINGLES = 1 << 20  # a side of a tile holds about so many shingles
+MEMBER_SHINGLES = 128  # and a member counts as at least so many more
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 5
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 63, (2, COORDINATES), dtype=np.uint64) | np.uint64(1)
@@ -105,25 +109,29 @@ def shingle_sets(text: Column, width: int) -> Column:
     return collect(_word_hashes(text))
 
 
+def _numbers(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), np.uint8)
+    wide[:, 3:] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
 def common_shingles() -> Column:
     """How many shingles the packed sets ``shingles_a`` and ``shingles_b`` share."""
 
     @F.arrow_udf("long")
     def count(a: pa.Array, b: pa.Array) -> pa.Array:
-        def numbers(packed: bytes) -> np.ndarray:
-            wide = np.zeros((len(packed) // 5, 8), np.uint8)
-            wide[:, 3:] = np.frombuffer(packed, np.uint8).reshape(-1, 5)
-            return wide.view(np.uint64).ravel()
-
-        return pa.array(
-            [len(np.intersect1d(numbers(x.as_py()), numbers(y.as_py()), assume_unique=True)) for x, y in zip(a, b)], pa.int64()
-        )
+        shared = [np.intersect1d(_numbers(x.as_py()), _numbers(y.as_py()), assume_unique=True) for x, y in zip(a, b)]
+        return pa.array([len(x) for x in shared], pa.int64())
 
     return count("shingles_a", "shingles_b")
 
 
 def rare_postings(classes: DataFrame) -> DataFrame:
-    """The postings (``id``, ``size``, ``bits``, ``key``) through which each of ``classes`` must meet its partners."""
+    """The postings through which each of ``classes`` must meet its partners.
+
+    Columns: ``id``, ``size``, ``bits``, ``key`` and ``reach``, how many
+    members all postings of the class have.
+    """
     postings = classes.select("id", F.posexplode("signature").alias("coordinate", "value")).select(
         "id", (F.shiftleft(F.col("coordinate").cast("long"), 32) + F.col("value")).alias("key")
     )
@@ -136,8 +144,9 @@ def rare_postings(classes: DataFrame) -> DataFrame:
         postings.join(shared, "key")
         .groupBy("id")
         .agg(F.collect_list(F.struct("n", "key")).alias("shared"))  # at most COORDINATES entries
-        .select("id", F.explode(searched).alias("posting"))
-        .select("id", F.col("posting.key").alias("key"))
+        .withColumn("reach", F.aggregate("shared", F.lit(0).cast("long"), lambda total, posting: total + posting["n"]))
+        .select("id", "reach", F.explode(searched).alias("posting"))
+        .select("id", "reach", F.col("posting.key").alias("key"))
         .join(classes.select("id", "size", "bits"), "id")
     )
 
@@ -198,31 +207,79 @@ def _may_match(other: str) -> Column:
     )
 
 
+def tile_links(tile: pa.Table) -> pa.Table:
+    """Links (``a``, ``b``) from each member that asks to one similar member of each other component that answers."""
+    column = lambda name: tile[name].combine_chunks()
+    ids, components, sizes = (column(name).to_numpy() for name in ("id", "component", "size"))
+    asks, answers = (column(name).to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
+    signatures = column("signature").flatten().to_numpy().reshape(-1, COORDINATES)
+    values, codes = np.unique(_numbers(b"".join(column("shingles").to_pylist())), return_inverse=True)
+    ends = np.cumsum(sizes)
+    marked = np.zeros(len(values), np.int32)
+    links = [np.empty((0, 2), np.int64)]
+    for a in np.flatnonzero(asks):
+        others = np.flatnonzero(answers & (components != components[a]))
+        others = others[(signatures[others] == signatures[a]).sum(axis=1) >= MATCHES]
+        if not len(others):
+            continue
+        own, held = codes[ends[a] - sizes[a]:ends[a]], np.cumsum(sizes[others])
+        at = np.arange(held[-1]) + np.repeat(ends[others] - held, sizes[others])
+        marked[own] = 1
+        common = np.add.reduceat(marked[codes[at]], held - sizes[others])
+        marked[own] = 0
+        similar = others[100 * common >= SIMILAR_PERCENT * (sizes[a] + sizes[others] - common)]
+        found = ids[similar[np.unique(components[similar], return_index=True)[1]]]
+        links.append(np.column_stack([np.full(len(found), ids[a]), found]))
+    a, b = np.concatenate(links).T
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def tiles(regions: DataFrame) -> DataFrame:
+    """Spread the members of ``regions`` (``region``, ``id``, ``component``, ``size``) over the tiles that compare them.
+
+    A region is cut into parts of bounded size, and each part asks each part.
+    Members of its largest component only answer; a region that is all one
+    component needs no tile.
+    """
+    weight = F.sum(F.col("size") + MEMBER_SHINGLES).alias("weight")
+    by_component = regions.groupBy("region", "component").agg(F.count("*").alias("n"), weight)
+    whole = by_component.groupBy("region").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"),
+        F.count("*").alias("components"),
+        F.ceil(F.sum("weight") / TILE_SHINGLES).alias("parts"),
+    )
+    part, other = F.expr("pmod(xxhash64(id), parts)"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    spread = (
+        regions.join(whole.filter("components > 1"), "region")
+        .select("region", "id", "component", (F.col("component") != F.col("largest")).alias("apart"), part.alias("part"), other.alias("other"))
+    )
+    answering = spread.select(
+        "region", F.col("other").alias("asking"), F.col("part").alias("answering"), "id", "component",
+        (F.col("apart") & (F.col("part") == F.col("other"))).alias("asks"), F.lit(True).alias("answers"),
+    )
+    asking = spread.filter("apart and part <> other").select(
+        "region", F.col("part").alias("asking"), F.col("other").alias("answering"), "id", "component",
+        F.lit(True).alias("asks"), F.lit(False).alias("answers"),
+    )
+    return answering.union(asking)
+
+
 def class_links(classes: DataFrame, sets: DataFrame, postings: DataFrame) -> DataFrame:
     """Links that connect all classes with a chain of similar ones between them."""
-    member = F.struct("id", "size", "bits", "component")
-    pairs = lambda joined: joined.filter(_may_match("other")).select(
-        F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")
-    ).distinct()
-    grouped, links = postings.withColumn("component", F.col("id")), None
-    for turn in range(STAR_TURNS):
-        picked = grouped.groupBy("key").agg(F.min_by(member, F.xxhash64("id", "key", F.lit(turn))).alias("other"))
-        met = grouped.join(picked, "key").filter(_may_match("other"))
-        nearest = met.groupBy("id").agg(F.min_by("other.id", F.struct(_bits_apart("other"), "other.id")).alias("other"))
-        star = nearest.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
-        found = staged(confirmed(star, sets), "links")
-        links = found if links is None else links.union(found)
-        grouped = postings.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        grouped = staged(grouped, "postings")
-    # In each posting the largest component needs no tests within itself.
-    parts = grouped.groupBy("key", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("key").agg(F.max_by("component", "n").alias("largest"), F.count("*").alias("parts"))
-    apart = grouped.join(largest.filter("parts > 1"), "key").filter("component <> largest").drop("largest", "parts")
-    rest = pairs(apart.join(grouped.select("key", member.alias("other")), "key"))
-    signature = lambda x: classes.select(F.col("id").alias(x), F.col("signature").alias(f"signature_{x}"))
-    matches = F.size(F.filter(F.zip_with("signature_a", "signature_b", lambda x, y: x == y), lambda same: same))
-    likely = rest.join(signature("a"), "a").join(signature("b"), "b").filter(matches >= MATCHES).select("a", "b")
-    return links.union(staged(confirmed(likely, sets), "links"))
+    member = F.struct("id", "size", "bits", F.col("id").alias("component"))
+    named = postings.groupBy("key").agg(F.max_by(member, F.struct("reach", "id")).alias("other"))
+    met = postings.withColumn("component", F.col("id")).join(named, "key")
+    met = staged(met.select("id", "size", "bits", "component", "other").distinct(), "regions")
+    nearest = met.filter(_may_match("other")).groupBy("id").agg(
+        F.min_by("other.id", F.struct(_bits_apart("other"), "other.id")).alias("other")
+    )
+    star = nearest.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    links = staged(confirmed(star, sets), "links")
+    regions = met.select("id", "size", F.col("other.id").alias("region")).join(components(links), "id", "left")
+    regions = staged(regions.withColumn("component", F.coalesce("component", "id")), "regions")
+    compared = tiles(regions).join(sets.join(classes.select("id", "signature"), "id"), "id")
+    rest = compared.groupBy("region", "asking", "answering").applyInArrow(tile_links, "a long, b long")
+    return links.union(staged(rest, "links"))
 
 
 def with_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
