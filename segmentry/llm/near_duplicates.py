@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -207,21 +208,34 @@ def _may_match(other: str) -> Column:
     )
 
 
+def _matching_members(tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each member that asks, with those of other components that answer and agree in enough coordinates."""
+    components = tile["component"].to_numpy()
+    asks, answers = tile["asks"].to_numpy(), tile["answers"].to_numpy()
+    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(-1, COORDINATES)
+    for a in np.flatnonzero(asks):
+        others = np.flatnonzero(answers & (components != components[a]))
+        others = others[(signatures[others] == signatures[a]).sum(axis=1) >= MATCHES]
+        if len(others):
+            yield a, others
+
+
+def tile_candidates(tile: pa.Table) -> pa.Table:
+    """The members of a tile that have a match in it; only their full sets need to be read."""
+    matched = np.zeros(len(tile), bool)
+    for a, others in _matching_members(tile):
+        matched[a] = matched[others] = True
+    return tile.filter(pa.array(matched))
+
+
 def tile_links(tile: pa.Table) -> pa.Table:
     """Links (``a``, ``b``) from each member that asks to one similar member of each other component that answers."""
-    column = lambda name: tile[name].combine_chunks()
-    ids, components, sizes = (column(name).to_numpy() for name in ("id", "component", "size"))
-    asks, answers = (column(name).to_numpy(zero_copy_only=False) for name in ("asks", "answers"))
-    signatures = column("signature").flatten().to_numpy().reshape(-1, COORDINATES)
-    values, codes = np.unique(_numbers(b"".join(column("shingles").to_pylist())), return_inverse=True)
+    ids, components, sizes = (tile[name].to_numpy() for name in ("id", "component", "size"))
+    values, codes = np.unique(_numbers(b"".join(tile["shingles"].to_pylist())), return_inverse=True)
     ends = np.cumsum(sizes)
     marked = np.zeros(len(values), np.int32)
     links = [np.empty((0, 2), np.int64)]
-    for a in np.flatnonzero(asks):
-        others = np.flatnonzero(answers & (components != components[a]))
-        others = others[(signatures[others] == signatures[a]).sum(axis=1) >= MATCHES]
-        if not len(others):
-            continue
+    for a, others in _matching_members(tile):
         own, held = codes[ends[a] - sizes[a]:ends[a]], np.cumsum(sizes[others])
         at = np.arange(held[-1]) + np.repeat(ends[others] - held, sizes[others])
         marked[own] = 1
@@ -277,8 +291,10 @@ def class_links(classes: DataFrame, sets: DataFrame, postings: DataFrame) -> Dat
     links = staged(confirmed(star, sets), "links")
     regions = met.select("id", "size", F.col("other.id").alias("region")).join(components(links), "id", "left")
     regions = staged(regions.withColumn("component", F.coalesce("component", "id")), "regions")
-    compared = tiles(regions).join(sets.join(classes.select("id", "signature"), "id"), "id")
-    rest = compared.groupBy("region", "asking", "answering").applyInArrow(tile_links, "a long, b long")
+    members = tiles(regions).join(classes.select("id", "signature"), "id")
+    tile = ["region", "asking", "answering"]
+    candidates = staged(members.groupBy(*tile).applyInArrow(tile_candidates, members.schema), "candidates")
+    rest = candidates.join(sets, "id").groupBy(*tile).applyInArrow(tile_links, "a long, b long")
     return links.union(staged(rest, "links"))
 
 
@@ -292,17 +308,21 @@ def with_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     group has an id.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    rows = staged(texts.select("doc_id", F.struct(sketches(F.col("text"), width).alias("s")).alias("x")).select("doc_id", "x.s.*"), "sketches")
+    # Tells rows apart, whether or not they have an id of their own.
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
+    sketch = F.struct(sketches(F.col("text"), width).alias("s")).alias("x")
+    rows = staged(texts.select("doc_id", "row", sketch).select("doc_id", "row", "x.s.*"), "sketches")
     classes = rows.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("bits").alias("bits")
+        F.min("doc_id").alias("first"), F.min("row").alias("row"), F.first("size").alias("size"), F.first("signature").alias("signature"), F.first("bits").alias("bits")
     )
     classes = staged(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
     postings = staged(rare_postings(classes), "postings")
-    searched = postings.select("id").distinct().join(classes.select("id", "digest", "size", "first"), "id")
-    sets = texts.select("doc_id", F.struct(shingle_sets(F.col("text"), width).alias("s")).alias("x")).select("doc_id", "x.s.*")
-    # One document stands for each class, so that many copies of a text do not meet in one task.
-    sets = sets.withColumnRenamed("digest", "of").join(searched, (F.col("of") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("first")))
-    sets = staged(sets.groupBy("id", "size").agg(F.first("shingles").alias("shingles")), "sets")
+    searched = postings.select("id").distinct().join(classes.select("id", "digest", "size", "row"), "id")
+    # One row stands for each class, so that many copies of a text do not meet in one task.
+    shingles = F.struct(shingle_sets(F.col("text"), width).alias("s")).alias("x")
+    sets = texts.join(searched, "row").select("row", "id", "size", F.col("digest").alias("of"), shingles)
+    sets = sets.filter("x.s.digest = of").groupBy("row", "id", "size").agg(F.first("x.s.shingles").alias("shingles"))
+    sets = staged(sets.drop("row"), "sets")
     groups = components(class_links(classes, sets, postings))
     member = classes.select("id", "digest", "first").join(groups, "id", "left")
     member = member.withColumn("component", F.coalesce("component", "id"))

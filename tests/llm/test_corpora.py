@@ -62,6 +62,17 @@ def test_groups_equal_brute_force(spark, width):
     assert all(r["n_shingles"] == len(sets[i]) and r["kept"] == (i == root(i)) for i, r in got.items())
 
 
+def test_tiles_of_any_size_give_the_same_groups(spark, monkeypatch):
+    words = [f"w{i}" for i in range(120)]
+    rng = np.random.default_rng(3)
+    # Made-up copies of one text with up to twelve replaced words each.
+    texts = [" ".join(f"x{n}" if rng.random() < n % 13 / 120 else w for w in words) for n in range(80)]
+    groups = lambda: {r["doc_id"]: r["component_id"] for r in near_duplicates.with_groups(frame(spark, texts), 2).collect()}
+    whole = groups()
+    monkeypatch.setattr(near_duplicates, "TILE_SHINGLES", 2000)
+    assert groups() == whole and 1 < len(set(whole.values())) < len(texts)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 40)] + [(39, 60), (7, 7)]
     found = near_duplicates.components(spark.createDataFrame(links, "a long, b long"))
