@@ -321,7 +321,8 @@ def with_groups(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     # One row stands for each class, so that many copies of a text do not meet in one task.
     shingles = F.struct(shingle_sets(F.col("text"), width).alias("s")).alias("x")
     sets = texts.join(searched, "row").select("row", "id", "size", F.col("digest").alias("of"), shingles)
-    sets = sets.filter("x.s.digest = of").groupBy("row", "id", "size").agg(F.first("x.s.shingles").alias("shingles"))
+    own = F.when(F.col("x.s.digest") == F.col("of"), F.col("x.s.shingles"))
+    sets = sets.groupBy("row", "id", "size").agg(F.first(own, ignorenulls=True).alias("shingles"))
     sets = staged(sets.drop("row"), "sets")
     groups = components(class_links(classes, sets, postings))
     member = classes.select("id", "digest", "first").join(groups, "id", "left")
