@@ -47,7 +47,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in sequences of at most 4,096 tokens."""
+    """The token ids of all documents, placed in sequences of at most 4,096 tokens."""
     return pack_documents(docs, word_tokenizer_path())
 
 

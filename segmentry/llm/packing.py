@@ -242,11 +242,11 @@ def sequences(placed: DataFrame) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Where the pieces of every document go, with a checksum of their ids in place of the ids."""
-    pieces = token_pieces(docs, tokenizer_path)
-    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The pieces of every document with their ids and places; ``sequences`` joins them into finished sequences."""
+    return packed(token_pieces(docs, tokenizer_path))
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents packed into sequences of at most 4,096 tokens."""
-    return pack_documents(documents(spark, tables_dir), word_tokenizer_path())
+    """Where all documents go in sequences of at most 4,096 tokens, with a checksum of their ids in place of the ids."""
+    pieces = token_pieces(documents(spark, tables_dir), word_tokenizer_path())
+    return packed(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

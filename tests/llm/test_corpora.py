@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from segmentry.llm import fingerprints, lines, near_duplicates, warc
+from segmentry.llm import fingerprints, lines, near_duplicates, packing, token_counts, warc
 from segmentry.session import new_work_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -176,3 +176,7 @@ def test_pipeline_keeps_clean_documents(spark):
     assert all("@" not in text for text in kept.values())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert {r["doc_id"] for r in packed.collect()} == set(kept)
+    tokenizer = token_counts.load_tokenizer(token_counts.word_tokenizer_path())
+    want = sorted(i for text in kept.values() for i in [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT])
+    finished = [np.frombuffer(r["ids"], "<u4") for r in packing.sequences(packed).collect()]
+    assert sorted(np.concatenate(finished).tolist()) == want and max(map(len, finished)) <= packing.CAPACITY
