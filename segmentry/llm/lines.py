@@ -2,9 +2,8 @@
 
 Two lines are alike if they are equal, or if one word was inserted, deleted or
 replaced in a line of at least NEAR_WORDS words. Of lines that are alike, the
-earliest stays (by document, then by place). Lines of fewer than SHORT_WORDS
-words are common in any text; they are removed only where their own document
-repeats them.
+earliest stays (by document, then by place). Equal lines count at any length:
+boilerplate is often short, and scripts without spaces have one word a line.
 
 Lines a word apart are found through their deletion neighbourhood: each line
 emits the hash of itself and of every variant without one word. Lines with an
@@ -29,7 +28,6 @@ from pyspark.sql import functions as F
 
 from segmentry.llm.tables import NOT_WORD, documents, staged
 
-SHORT_WORDS = 4
 NEAR_WORDS = 8
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
@@ -193,15 +191,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = staged(line_keys(docs), "lines")
     order = F.struct("doc_id", "version", "line")
-    # A short line is compared within its own document only.
-    scope = F.when(F.col("n_words") < SHORT_WORDS, F.xxhash64("whole", "doc_id", "version")).otherwise(F.col("whole"))
-    scoped = lines.select("doc_id", "version", "line", scope.alias("whole"))
-    first = scoped.groupBy("whole").agg(F.min(order).alias("first"), F.count("*").alias("n"))
+    first = lines.groupBy("whole").agg(F.min(order).alias("first"), F.count("*").alias("n"))
     near = earlier_neighbours(docs, lines)
     first = first.join(near, "whole", "left").filter("n > 1 or near is not null")
     first = first.select("whole", F.least("first", F.coalesce("near", "first")).alias("first"))
     return (
-        scoped.join(first, "whole")
+        lines.select("doc_id", "version", "line", "whole").join(first, "whole")
         .filter(order > F.col("first"))
         .groupBy("doc_id", "version")
         .agg(F.array_sort(F.collect_set("line")).alias("removed"))

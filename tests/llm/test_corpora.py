@@ -105,13 +105,19 @@ def test_repeated_lines_equal_brute_force(spark):
         for number, line in enumerate((text or "").split("\n")):
             words = tuple(line.split())
             if words:
-                if any((words == w and (len(words) >= 4 or d == doc)) or one_apart(words, w) for d, w in seen):
+                if any(words == w or one_apart(words, w) for w in seen):
                     want.setdefault(doc, []).append(number)
-                seen.append((doc, words))
+                seen.append(words)
     got = {r["doc_id"]: r["removed"] for r in lines.repeated_lines(frame(spark, texts)).collect()}
     assert got == want
     kept = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(frame(spark, texts)).collect()}
-    assert kept[0] == texts[0] and kept[2] == "ok\nyes" and 4 not in kept and kept[5] is None and kept[3] == "ok"
+    assert kept[0] == texts[0] and kept[2] == "ok\nyes" and 4 not in kept and kept[5] is None and 3 not in kept
+
+
+def test_short_and_unspaced_lines_are_removed_across_documents(spark):
+    # Made-up texts that share boilerplate of three words, and a passage in a script without spaces.
+    texts = ["All rights reserved.\nfirst", "second\nAll rights reserved.", "春天的花园里开满了花。\n一", "二\n春天的花园里开满了花。"]
+    assert {r["doc_id"]: r["removed"] for r in lines.repeated_lines(frame(spark, texts)).collect()} == {1: [1], 3: [1]}
 
 
 def test_fingerprints_and_their_search(spark):
