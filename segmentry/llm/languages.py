@@ -129,25 +129,32 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Automata from the rows of ``labelled`` (``doc_id``, ``text``, ``lang``) that have text and a language.
 
     For each language the sample is at most SAMPLE_CHARS + CALIBRATION_CHARS
-    characters, taken from texts in the order of a hash of their ids, so it
-    does not depend on how the table is stored. The hash range that holds
-    enough text is found from sums, and only that range is collected.
+    characters, taken from texts in the order of a hash, so it does not depend
+    on how the table is stored. Sums of what each text can add, by the bits of
+    its hash, give the smallest range of hashes that fills the sample, and only
+    that range is collected. A language with any letters always has a sample.
     """
-    spread = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.length("text")), F.lit(1 << 20))
+    needed = SAMPLE_CHARS + CALIBRATION_CHARS
     texts = labelled.filter("lang is not null and text is not null").select(
-        "lang", spread.alias("spread"), "text"
-    )
-    totals = texts.groupBy("lang").agg(F.sum(F.length("text")).alias("chars")).limit(MAX_LANGUAGES + 1).collect()
+        "lang", F.shiftrightunsigned(F.xxhash64(F.col("doc_id").cast("string"), "text"), 1).alias("spread"), "text"
+    ).withColumn("bits", F.length(F.bin("spread")))
+    # A text longer than the sample can add no more than the sample holds.
+    adds = F.least(F.length(letters_of(F.col("text"))), F.lit(needed))
+    sums = texts.groupBy("lang", "bits").agg(F.sum(adds).alias("chars"))
+    totals = sums.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("bits", "chars"))).alias("sums"))
+    totals = totals.limit(MAX_LANGUAGES + 1).collect()
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; their automata would not fit in a task's memory")
-    needed = SAMPLE_CHARS + CALIBRATION_CHARS
     enough = F.lit(False)
     for row in totals:
-        share = min(1.0, 6 * needed / max(row["chars"], 1))
-        enough = enough | ((F.col("lang") == row["lang"]) & (F.col("spread") <= int(share * (1 << 20))))
+        chars = 0
+        for bits, more in row["sums"]:
+            chars += more
+            if chars >= needed:
+                break
+        enough = enough | ((F.col("lang") == row["lang"]) & (F.col("bits") <= bits))
     sample: dict[str, str] = {row["lang"]: "" for row in totals}
     chosen = texts.filter(enough).select("lang", "spread", letters_of(F.col("text")).alias("letters"))
-    # A text longer than the sample can add no more than the sample holds.
     chosen = chosen.filter("letters <> ''").withColumn("letters", F.substring("letters", 1, needed))
     for row in sorted(chosen.collect(), key=lambda r: (r["lang"], r["spread"], r["letters"])):
         if len(sample[row["lang"]]) < needed:

@@ -135,6 +135,16 @@ def test_languages_without_letters_or_labels(spark):
     assert languages.with_language(frame(spark, ["hello"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_a_very_long_text_leaves_its_language_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(languages, "SAMPLE_CHARS", 400)
+    monkeypatch.setattr(languages, "CALIBRATION_CHARS", 400)
+    # Made-up texts: several languages of 20 short texts, each with one text that is far longer than all others.
+    short = [(i, f"hello number {i} of my friends", f"l{i % 8}") for i in range(160)]
+    long = [(1000 + i, "good morning " * 16_000, f"l{i}") for i in range(8)]
+    rows = spark.createDataFrame(short + long, "doc_id long, text string, lang string")
+    assert languages.learn_languages(rows).languages == [f"l{i}" for i in range(8)]
+
+
 def test_phrases_equal_a_plain_search():
     sample, text = "the cat sat on the mat and the dog sat on the cat ", "a dog on the mat sat with the cattle"
     letters = np.unique(np.frombuffer(sample.encode("utf-32-le"), np.uint32))
