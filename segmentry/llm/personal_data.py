@@ -39,6 +39,17 @@ _ARROW_SPANS = pa.list_(
 
 _LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# How many characters an international account number has, by country.
+_ACCOUNT_CHARS = {
+    c[:2]: int(c[2:])
+    for c in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+        "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+        "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+        "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30"
+    ).split()
+}
 
 
 def luhn(digits: str) -> bool:
@@ -76,6 +87,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(last, at + 1))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, cut to the length that their country uses, as capitals and digits may follow them."""
+    found = _ACCOUNT.search(text)
+    while found:
+        start, end = found.span()
+        chars = _ACCOUNT_CHARS.get(text[start:start + 2])
+        usual = chars and re.compile(rf"(?:[A-Z0-9] ?){{{chars - 1}}}[A-Z0-9](?![A-Za-z0-9])").match(text, start)
+        ends = [usual.end(), end] if usual else [end]
+        valid = next((e for e in ends if mod_97(text[start:e].replace(" ", ""))), None)
+        if valid:
+            yield start, valid
+        # Without one here, another may begin within these words.
+        found = _ACCOUNT.search(text, valid or start + 1)
+
+
 def _pattern(pattern: str, valid: Callable[[str], bool]) -> Callable[[str], Iterator[tuple[int, int]]]:
     compiled = re.compile(pattern)
     return lambda text: (m.span() for m in compiled.finditer(text) if valid(m.group()))
@@ -104,7 +130,7 @@ FINDERS: dict[str, tuple[Callable[[str], Iterator[tuple[int, int]]], float, str]
         "phone|tel|call|mobile|fax|telefon",
     ),
     "iban": (
-        _pattern(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", lambda s: mod_97(s.replace(" ", ""))),
+        _accounts,
         0.9,
         "iban|account|bank|konto|cuenta|compte",
     ),

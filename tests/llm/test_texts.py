@@ -73,6 +73,16 @@ def test_personal_data_spans():
     assert personal_data.mod_97("DE89370400440532013000") and not personal_data.mod_97("DE88370400440532013000")
 
 
+def test_bank_accounts_among_capitals_and_digits():
+    accounts = ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "NO93 8601 1117 947"]  # published examples
+    for text in ("{} BIC COBADEFFXXX", "{} 2024 EUR", "NR12 KONTO {} BIC", "{}", "{} {}", "x{}. {} OK"):
+        for account in accounts:
+            filled = text.replace("{}", account)
+            spans = [filled[a:b] for kind, a, b, _ in personal_data.find_spans(filled) if kind == "iban"]
+            assert spans == [account] * (text.count("{}") - text.startswith("x")), filled
+    assert personal_data.find_spans("DE88 3704 0044 0532 0130 00 BIC COBADEFFXXX") == []
+
+
 def test_plain_spans_equal_the_plain_patterns():
     digits = lambda s: re.sub("[^0-9]", "", s)
     plain = [
