@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm.languages import UNKNOWN, learn_languages, with_language
+from segmentry.llm.languages import learn_languages, letters_of, with_language
 from segmentry.llm.lines import without_repeated_lines
 from segmentry.llm.near_duplicates import with_groups
 from segmentry.llm.packing import pack_documents
@@ -25,9 +25,15 @@ def _with_length(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language of the text; texts without any letter go."""
-    judged = with_language(docs.select(*DOCUMENT_COLUMNS), learn_languages(docs))
-    return judged.filter(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    """Set ``lang`` to the language of the text; texts without any letter go.
+
+    Where no row has a language to learn from, ``lang`` stays as it is.
+    """
+    model = learn_languages(docs)
+    docs = docs.select(*DOCUMENT_COLUMNS).filter(letters_of(F.col("text")) != "")
+    if not model.languages:
+        return docs
+    return with_language(docs, model).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -186,3 +186,11 @@ def test_pipeline_keeps_clean_documents(spark):
     want = sorted(i for text in kept.values() for i in [*tokenizer.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT])
     finished = [np.frombuffer(r["ids"], "<u4") for r in packing.sequences(packed).collect()]
     assert sorted(np.concatenate(finished).tolist()) == want and max(map(len, finished)) <= packing.CAPACITY
+
+
+def test_pipeline_keeps_documents_without_labels(spark):
+    import corpus_pipeline
+
+    docs = frame(spark, ["some words", "123 456", None, "more of them"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
+    assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, None), (3, None)}
