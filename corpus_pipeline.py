@@ -42,9 +42,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 % of its runs of five words."""
-    kept = with_groups(docs).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").select(*DOCUMENT_COLUMNS)
+    """Keep one row of each group that shares at least 80 % of its runs of five words: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may be null or repeated.
+    """
+    rows = staged(docs.select(*DOCUMENT_COLUMNS).withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = with_groups(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(smallest.alias("kept"))
+    return rows.join(kept.select("kept._row"), "_row", "left_semi").select(*DOCUMENT_COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

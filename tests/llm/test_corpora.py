@@ -194,3 +194,16 @@ def test_pipeline_keeps_documents_without_labels(spark):
     docs = frame(spark, ["some words", "123 456", None, "more of them"]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_languages(spark, docs, "").collect()
     assert {(r["doc_id"], r["lang"]) for r in kept} == {(0, None), (3, None)}
+
+
+def test_pipeline_keeps_one_row_of_repeated_ids(spark):
+    import corpus_pipeline
+
+    # Made-up deliveries: a row twice, rows without an id, a copy under a later id, and one id with two texts.
+    a, b, c, d = ("a b c d e f g", "h i j k l m n", "o p q r s t u", "v w x y z a b")
+    rows = [(7, a), (5, a), (5, a), (None, b), (None, b), (None, c), (9, c), (3, d), (3, "1 2 3 4 5 6 7")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], DOCS)
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(5, a), (None, b), (9, c), (3, d), (3, "1 2 3 4 5 6 7")]
+    assert sorted((r["doc_id"], r["text"]) for r in kept.na.fill(-1).collect()) == sorted((-1 if i is None else i, t) for i, t in want)
