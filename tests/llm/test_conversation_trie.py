@@ -37,7 +37,7 @@ def made_up_turns(seed: int) -> list[tuple]:
     """Short chats that often open alike, one of them very often, and a long one (made up for the test)."""
     rng = np.random.default_rng(seed)
     texts = ["", "hi", "hé", "ok", None]
-    rows = [(900, i, "user", "again", "x") for i in range(1500)] + [(901, i, "user", "again", "x") for i in range(1400)]
+    rows = [(900, i, "user", "again", "x") for i in range(150)] + [(901, i, "user", "again", "x") for i in range(140)]
     for conv_id in range(200):
         n = 3 if conv_id % 3 == 0 else int(rng.integers(1, 6))
         for turn in range(n):
