@@ -3,13 +3,12 @@
 Each job reads a file source, records its progress in a checkpoint folder,
 and writes through a sink that is exactly-once across stops and restarts:
 
-- Row outputs use Spark's file sink, whose commit log lets readers see only
+- Scored rows use Spark's file sink, whose commit log lets readers see only
   files of committed batches; the source log makes a restart skip files it
   already processed.
-- Running counts use streaming aggregation state (one row per group, so the
-  state stays as small as the number of groups) and write each batch's
-  complete result to its own attempt folder; readers take the newest
-  committed one.
+- Ingested lines and running counts add each batch as one part of a table
+  (:mod:`segmentry.sources.parts`), which readers see once it is complete.
+  The state of the counts has one row per group.
 
 ``run_until_caught_up`` processes everything available and stops, which
 suits scheduled runs; ``start`` keeps a query running.
@@ -17,8 +16,6 @@ suits scheduled runs; ``start`` keeps a query running.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,26 +24,8 @@ from segmentry.functions import rules
 from segmentry.models import CentreModel
 from segmentry.operators import clustering
 from segmentry.schema import SEGMENT_COLUMN
-from segmentry.sources import landed
-from segmentry.sources.files import lines_of_files
-
-COUNTS_COMMITTED = "_SUCCESS"
-# Columns of Spark's binary file source.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def landed_lines_stream(spark: SparkSession, landing_root: str, glob: str = "*.csv",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed CSV files under ``landing_root`` as a stream of (file_name, line_no, line)."""
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-    )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return lines_of_files(reader.load(landing_root), landing_root)
+from segmentry.sources import landed, parts
+from segmentry.sources.files import numbered_lines, text_rows
 
 
 def table_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,15 +42,39 @@ def _write_files(df: DataFrame, path: str, checkpoint: str, available_now: bool)
     return writer.start(path)
 
 
-def ingest_landed_files(spark: SparkSession, landing_root: str, table: str, quarantine: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
-    """Append typed player rows of newly landed files to ``table`` and malformed lines to ``quarantine``."""
-    typed = landed.typed_rows(landed_lines_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger))
-    bad = landed.quarantined_lines(landed_lines_stream(spark, landing_root, max_files_per_trigger=max_files_per_trigger))
-    return [
-        _write_files(typed, table, f"{checkpoint}/players", available_now),
-        _write_files(bad, quarantine, f"{checkpoint}/quarantine", available_now),
-    ]
+def ingest_landed_files(spark: SparkSession, landing_root: str, table: str, checkpoint: str, glob: str = "*.csv",
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Parse newly landed files under ``landing_root`` (a folder or wildcard) into ``table``, each line once.
+
+    A batch takes whole files, however many splits they are read in. It becomes
+    one part of ``table``, which holds good and malformed lines alike: see
+    :func:`ingested_players` and :func:`ingested_quarantine`.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        parts.add_part(landed.parsed_lines(numbered_lines(batch, landing_root)), table, f"{batch_id:012d}")
+
+    writer = text_rows(reader, landing_root, glob).writeStream.option("checkpointLocation", checkpoint).foreachBatch(add_batch)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def ingested_lines(spark: SparkSession, table: str) -> DataFrame:
+    no_lines = spark.createDataFrame([], "file_name string, line_no bigint, line string")
+    return parts.read_parts(spark, table, landed.parsed_lines(no_lines).schema)
+
+
+def ingested_players(spark: SparkSession, table: str) -> DataFrame:
+    """The player rows that :func:`ingest_landed_files` has added to ``table``."""
+    return landed.players_of(ingested_lines(spark, table))
+
+
+def ingested_quarantine(spark: SparkSession, table: str) -> DataFrame:
+    """The lines in ``table`` that can't be read cleanly."""
+    return landed.quarantine_of(ingested_lines(spark, table))
 
 
 def score_movement_stream(spark: SparkSession, source_dir: str, schema, models: dict[tuple[str, int], CentreModel],
@@ -97,7 +100,7 @@ def count_segments_stream(spark: SparkSession, source_dir: str, schema, output:
     counts = segment_mode_counts(table_stream(spark, source_dir, schema, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{output}/epoch={batch_id:012d}/attempt={uuid.uuid4().hex}")
+        parts.add_part(batch, output, f"{batch_id:012d}")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -106,16 +109,10 @@ def count_segments_stream(spark: SparkSession, source_dir: str, schema, output:
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """The complete counts of the newest committed batch."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    epochs = sorted((st.getPath() for st in fs.listStatus(root) if st.getPath().getName().startswith("epoch=")),
-                    key=lambda p: p.getName(), reverse=True)
-    for epoch in epochs:
-        for attempt in fs.listStatus(epoch):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), COUNTS_COMMITTED)):
-                return spark.read.parquet(attempt.getPath().toString())
-    raise FileNotFoundError(f"no committed counts under {output}")
+    batches = list(parts.complete_parts(spark, output).values())
+    if not batches:
+        raise FileNotFoundError(f"no committed counts under {output}")
+    return spark.read.parquet(batches[-1])
 
 
 def run_until_caught_up(queries) -> None:

@@ -6,7 +6,7 @@ import datetime
 
 from segmentry.operators.quality import late_landings
 from segmentry.plans import landing, styles, winners
-from segmentry.plans.schemas import PLAYER_SCHEMA, STATS_LAST_SCHEMA, rows_under_schemas
+from segmentry.plans.schemas import PLAYER_SCHEMA, STATS_LAST_SCHEMA, parse_under_schemas
 from segmentry.session import new_work_dir
 from segmentry.sources import files, landed
 from tests.helpers import player_rows
@@ -46,7 +46,7 @@ def test_files_are_read_under_the_schema_of_their_header(spark):
         .unionByName(line_frame(spark, [GOOD], "c.csv"))
         .unionByName(line_frame(spark, [",".join(reversed(names)), GOOD], "d.csv"))
     )
-    rows, bad = rows_under_schemas(lines, [PLAYER_SCHEMA, STATS_LAST_SCHEMA])
+    rows, bad = parse_under_schemas(lines, [PLAYER_SCHEMA, STATS_LAST_SCHEMA])
     got = {r["file_name"]: tuple(r)[2:] for r in rows.collect()}
     assert set(got) == {"a.csv", "b.csv", "c.csv"} and len(set(got.values())) == 1
     assert [(r["file_name"], r["reason"]) for r in bad.collect()] == [("d.csv", "no_schema")]
@@ -56,7 +56,7 @@ def test_one_integer_column(spark):
     from pyspark.sql.types import IntegerType, StructType
 
     schema = StructType().add("n", IntegerType())
-    rows, bad = rows_under_schemas(line_frame(spark, ["n", "7", "x", "1,2"]), [schema])
+    rows, bad = parse_under_schemas(line_frame(spark, ["n", "7", "x", "1,2"]), [schema])
     assert [(r["line_no"], r["n"]) for r in rows.orderBy("line_no").collect()] == [(2, 7), (3, None)]
     assert {r["line_no"]: r["reason"] for r in bad.collect()} == {3: "bad_value", 4: "cell_count"}
 
