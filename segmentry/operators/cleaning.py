@@ -9,6 +9,8 @@ from segmentry.functions import rules
 from segmentry.functions.vectors import usable
 from segmentry.schema import LANDING_COLUMNS, PLAYER_COLUMNS, SEGMENT_COLUMN, SEGMENTS
 
+LANDING_ORDER = ["loaded_at", "file_name"]
+
 
 def active_rows(df: DataFrame) -> DataFrame:
     """Rows that moved and whose survival time is plausible; other columns untouched."""
@@ -88,6 +90,27 @@ def earliest_copies(df: DataFrame) -> DataFrame:
     )
 
 
+def rows_of_first_files(df: DataFrame, n: int, order: list[str] = LANDING_ORDER) -> DataFrame:
+    """The rows of as many files as hold ``n`` rows, the first ones in ``order``; all rows if there are fewer.
+
+    Taking n rows from these moves little to one task, whereas a limit on the
+    whole table moves n rows of each of its partitions. The choice is a range
+    of ``order``, which the scan can skip by. Of the files, at most n are looked at.
+    """
+    files = df.groupBy(*order).count().orderBy(*order).limit(n).collect()
+    total, last = 0, None
+    for last in files:
+        total += last["count"]
+        if total >= n:
+            break
+    if total < n:
+        return df
+    within = F.lit(True)
+    for column in reversed(order):
+        within = (F.col(column) < last[column]) | ((F.col(column) == last[column]) & within)
+    return df.filter(within)
+
+
 def segment_sizes(df: DataFrame) -> dict[int, int]:
     """Row count per modelled segment (one small aggregate collected to the driver)."""
     rows = df.groupBy(SEGMENT_COLUMN).count().collect()

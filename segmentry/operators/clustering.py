@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmentry.functions.scoring import nearest_of, nearest_stored_centre
-from segmentry.functions.vectors import as_double, scaled
+from segmentry.functions.vectors import as_double, scaled, usable
 from segmentry.models import CentreModel
 from segmentry.operators.cleaning import active_segment_rows
-from segmentry.operators.features import combat_rows, scale_column, with_segment_scales
+from segmentry.operators.features import combat_rows, has_combat_features, scale_column, with_segment_scales
 from segmentry.schema import KMEANS_PRESETS, KMEANS_SEED, MOVEMENT_FEATURES, SEGMENT_COLUMN, SEGMENTS
 
 # Iteration cap for training. Fits stop earlier once centres move less than
@@ -55,6 +55,20 @@ def assign_combat(df: DataFrame, models: dict[tuple[str, int], CentreModel]) ->
     return assign_with(combat_rows(df), models_for(models, "combat"))
 
 
+def assign_all(df: DataFrame, models: dict[tuple[str, int], CentreModel]) -> DataFrame:
+    """Each active row with its style under either model: a row with ``model``, ``cluster`` and ``distance`` for each.
+
+    These are the rows of :func:`assign_movement` and :func:`assign_combat`, from one pass.
+    """
+    fits = {"movement": usable(MOVEMENT_FEATURES), "combat": has_combat_features()}
+    rows = active_segment_rows(df).withColumns({f"_{m}": nearest_stored_centre(models_for(models, m)) for m in fits})
+    styles = [
+        F.when(fit, F.struct(F.lit(m).alias("model"), F.col(f"_{m}.cluster").alias("cluster"), F.col(f"_{m}.distance").alias("distance")))
+        for m, fit in fits.items()
+    ]
+    return rows.select(*df.columns, F.inline(F.array_compact(F.array(*styles))))
+
+
 def assign_movement_refit(df: DataFrame, models: dict[tuple[str, int], CentreModel]) -> DataFrame:
     """Nearest stored movement centre after scaling by deviations refitted on this batch.
 
@@ -71,6 +85,12 @@ def assign_movement_refit(df: DataFrame, models: dict[tuple[str, int], CentreMod
     )
 
 
+def model_grid(spark, models: dict[tuple[str, int], CentreModel]) -> DataFrame:
+    """(model, party_size, cluster) for every stored centre."""
+    rows = [(name, size, c) for (name, size), m in sorted(models.items()) for c in sorted(m.centres)]
+    return spark.createDataFrame(rows, "model string, party_size int, cluster int")
+
+
 def centre_grid(spark, models: dict[int, CentreModel]) -> DataFrame:
     """(party_size, cluster) for every stored centre, to keep empty clusters in reports."""
     rows = [(size, c) for size, m in sorted(models.items()) for c in sorted(m.centres)]
@@ -95,24 +115,33 @@ def style_profile(assigned: DataFrame, grid: DataFrame, means: dict[str, str]) -
 
 
 def winner_rates(assigned: DataFrame, grid: DataFrame) -> DataFrame:
-    """Rows, winners and win rate per stored centre, including centres with no rows."""
-    per_cluster = assigned.groupBy(SEGMENT_COLUMN, "cluster").agg(
+    """Rows, winners and win rate per model and stored centre, including centres with no rows."""
+    keys = ["model", SEGMENT_COLUMN, "cluster"]
+    per_cluster = assigned.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("team_placement") == 1).alias("n_winners")
     )
-    full = grid.join(F.broadcast(per_cluster), on=[SEGMENT_COLUMN, "cluster"], how="left")
-    n = F.coalesce("n_rows", F.lit(0)).cast("bigint")
-    w = F.coalesce("n_winners", F.lit(0)).cast("bigint")
-    return full.select(
-        SEGMENT_COLUMN,
-        "cluster",
-        n.alias("n_rows"),
-        w.alias("n_winners"),
-        F.when(n > 0, w / n).alias("win_rate"),
-    )
+    full = grid.join(F.broadcast(per_cluster), keys, "left").fillna(0, ["n_rows", "n_winners"])
+    return full.select(*keys, "n_rows", "n_winners", F.when(F.col("n_rows") > 0, F.col("n_winners") / F.col("n_rows")).alias("win_rate"))
 
 
 def cost_by_segment(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy(SEGMENT_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("distance").alias("cost"))
+    return assigned.groupBy("model", SEGMENT_COLUMN).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("distance").alias("cost"))
+
+
+def styles_by_day(assigned: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per landing day (UTC): rows, share and mean distance of each stored centre of a model and segment with rows that day.
+
+    The data is aggregated once, to one row per day and centre; the rest works on those.
+    """
+    # Whole days since 1970 in UTC, whatever the session's time zone.
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    group = ["landing_day", "model", SEGMENT_COLUMN]
+    per_cluster = assigned.withColumn("landing_day", day).groupBy(*group, "cluster").agg(
+        F.count("*").alias("n_rows"), F.avg("distance").alias("mean_distance")
+    )
+    days = per_cluster.groupBy(*group).agg(F.sum("n_rows").alias("n_day"))
+    full = days.join(grid, ["model", SEGMENT_COLUMN]).join(per_cluster, [*group, "cluster"], "left").fillna(0, ["n_rows"])
+    return full.select(*group, "cluster", "n_rows", (F.col("n_rows") / F.col("n_day")).alias("share"), "mean_distance")
 
 
 # ---------------------------------------------------------------- training

@@ -65,11 +65,15 @@ def movement_scaled(df: DataFrame) -> DataFrame:
     )
 
 
+def has_combat_features() -> Column:
+    """The combat features of the row's segment are all present."""
+    solo = F.col(SEGMENT_COLUMN) == 1
+    return F.when(solo, present(COMBAT_FEATURES_SOLO)).otherwise(present(COMBAT_FEATURES_TEAM))
+
+
 def combat_rows(df: DataFrame) -> DataFrame:
     """Active segment rows whose segment's combat features are all present."""
-    solo = F.col(SEGMENT_COLUMN) == 1
-    ok = F.when(solo, present(COMBAT_FEATURES_SOLO)).otherwise(present(COMBAT_FEATURES_TEAM))
-    return active_segment_rows(df).filter(ok)
+    return active_segment_rows(df).filter(has_combat_features())
 
 
 def _per_segment_array(solo: list[Column], team: list[Column]) -> Column:

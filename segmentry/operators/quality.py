@@ -50,15 +50,18 @@ def row_counts(df: DataFrame) -> DataFrame:
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct rows (player columns, all columns), matches and handles.
 
-    Distinct counts over structs treat null fields as equal and NaN as one value.
+    Equal rows are grouped once, and both kinds of distinct rows are counted
+    from the groups; matches and handles are counted from their own columns.
+    Null fields are equal here, and NaN is one value.
     """
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*PLAYER_COLUMNS)).alias("n_distinct_rows"),
-        F.count_distinct(F.struct(*TABLE_COLUMNS)).alias("n_distinct_all"),
-        F.count_distinct("match_id").alias("n_matches"),
-        F.count_distinct("player_name").alias("n_handles"),
-    )
+    same = df.groupBy(*TABLE_COLUMNS).agg(F.count("*").alias("n"))
+    players = same.groupBy(*PLAYER_COLUMNS).agg(F.sum("n").alias("n"), F.count("*").alias("n_all"))
+    rows = players.agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_distinct_rows"), F.sum("n_all").alias("n_distinct_all"))
+    for column, name in (("match_id", "n_matches"), ("player_name", "n_handles")):
+        values = df.select(column).distinct().agg(F.count(column).alias(name))
+        rows = rows.unionByName(values, allowMissingColumns=True)
+    names = ["n_rows", "n_distinct_rows", "n_distinct_all", "n_matches", "n_handles"]
+    return rows.agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in names])
 
 
 def combat_sums(df: DataFrame) -> DataFrame:
@@ -96,17 +99,24 @@ def column_profile(df: DataFrame) -> DataFrame:
 
     Each cell becomes a narrow (column, value) row. Equal values are counted
     where they lie before anything is shuffled, so a frequent value is no hot
-    key, and no row is carried along once per distinct count.
+    key, and no row is carried along once per distinct count. Columns of an
+    empty table have a row of zeros.
     """
     fields = [f for f in df.schema.fields if f.name in TABLE_COLUMNS]
+    def exact_text(field: T.StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)  # negative zero equals zero
+        if isinstance(field.dataType, T.TimestampType):
+            value = F.unix_micros(value)  # as text, an hour repeats when clocks are set back
+        return value.cast("string")
+
     cells = [
         F.struct(
             F.lit(i + 1).alias("ordinal"),
             F.lit(f.name).alias("column_name"),
             F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
-            # Negative zero equals zero.
-            (F.col(f.name) + F.lit(0.0) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name))
-            .cast("string").alias("value"),
+            exact_text(f).alias("value"),
         )
         for i, f in enumerate(fields)
     ]
@@ -114,7 +124,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     values = df.select(F.inline(F.array(*cells))).groupBy(*keys, "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
     value, total = F.col("value"), lambda when: F.sum(F.when(when, F.col("n")).otherwise(0)).cast("bigint")
     doubles = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    return values.groupBy(*keys).agg(
+    counts = values.groupBy(*keys).agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         total(value.isNull()).alias("n_null"),
         total(F.col("column_name").isin(doubles) & (value == "NaN")).alias("n_nan"),
@@ -122,6 +132,8 @@ def column_profile(df: DataFrame) -> DataFrame:
         total(F.col("is_text") & value.rlike(r"^\s*$")).alias("n_empty"),
         F.count("value").cast("bigint").alias("n_distinct"),
     )
+    columns = df.sparkSession.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)], "ordinal int, column_name string")
+    return columns.join(counts, keys, "left").fillna(0)
 
 
 def invalid_features(df: DataFrame, features: list[str] = WINNER_FEATURES) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from segmentry.models import centre_models_frame, centre_models_from_tables, networks_frame, networks_from_table
+from segmentry.operators.cleaning import rows_of_first_files
 from segmentry.schema import PLAYER_COLUMNS, TABLE_COLUMNS
 from segmentry.session import new_work_dir
 from segmentry.sources import files, model_store
@@ -17,7 +18,7 @@ MAX_COMPACT_FILES = 8
 def export_extract(spark: SparkSession, tables_dir: str, path: str | None = None, n: int = EXTRACT_ROWS) -> DataFrame:
     """Write ``n`` player rows (15 columns) as one headed CSV file and read them back."""
     out = path or new_work_dir(spark, "extract")
-    files.write_extract(match_stats(spark, tables_dir).select(*PLAYER_COLUMNS), out, n)
+    files.write_extract(rows_of_first_files(match_stats(spark, tables_dir), n).select(*PLAYER_COLUMNS), out, n)
     return files.read_extract(spark, out)
 
 

@@ -65,11 +65,7 @@ def scaler_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model and segment: assigned rows and their summed squared distance to the nearest centre."""
-    df = match_stats(spark, tables_dir)
-    models = stored_models(spark, tables_dir)
-    movement = clustering.cost_by_segment(clustering.assign_movement(df, models)).withColumn("model", F.lit("movement"))
-    combat = clustering.cost_by_segment(clustering.assign_combat(df, models)).withColumn("model", F.lit("combat"))
-    return movement.unionByName(combat).select("model", SEGMENT_COLUMN, "n_rows", "cost")
+    return clustering.cost_by_segment(clustering.assign_all(match_stats(spark, tables_dir), stored_models(spark, tables_dir)))
 
 
 def cluster_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,14 +99,15 @@ def combat_style_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def style_winner_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = match_stats(spark, tables_dir)
+    """How often players of each stored style win."""
+    models = stored_models(spark, tables_dir)
+    return clustering.winner_rates(clustering.assign_all(match_stats(spark, tables_dir), models), clustering.model_grid(spark, models))
+
+
+def style_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share and fit of each stored style per landing day, to see when stored models stop fitting new data."""
     models = stored_models(spark, tables_dir)
-    parts = []
-    for name, assign in (("movement", clustering.assign_movement), ("combat", clustering.assign_combat)):
-        grid = clustering.centre_grid(spark, clustering.models_for(models, name))
-        parts.append(clustering.winner_rates(assign(df, models), grid).withColumn("model", F.lit(name)))
-    out = parts[0].unionByName(parts[1])
-    return out.select("model", SEGMENT_COLUMN, "cluster", "n_rows", "n_winners", "win_rate")
+    return clustering.styles_by_day(clustering.assign_all(match_stats(spark, tables_dir), models), clustering.model_grid(spark, models))
 
 
 def scale_invariance_check(spark: SparkSession, tables_dir: str, factor: float = RESCALE_FACTOR) -> DataFrame:

@@ -53,10 +53,10 @@ def winner_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def head_sample(spark: SparkSession, tables_dir: str, n: int = HEAD_ROWS) -> DataFrame:
     """The first ``n`` rows in a fixed total order, numbered by ``rank``.
 
-    The sort is a top-k: each partition keeps its best ``n`` rows and only
-    those are merged, so the cost does not depend on sorting the table.
+    The order begins with the landing, so only the files that landed first are
+    sorted, and not the table.
     """
-    df = match_stats(spark, tables_dir)
+    df = cleaning.rows_of_first_files(match_stats(spark, tables_dir), n)
     order = HEAD_ORDER + [c for c in TABLE_COLUMNS if c not in HEAD_ORDER]
     keys = [F.col(c).asc_nulls_first() for c in order]
     top = df.orderBy(*keys).limit(n)
