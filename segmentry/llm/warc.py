@@ -38,6 +38,10 @@ RECORD_SCHEMA = (
 )
 
 
+def _n_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def page_records(page_rows: DataFrame) -> DataFrame:
     """The records to write for ``page_rows`` (``page_id``, ``url``, ``html``), one per row.
 
@@ -193,7 +197,8 @@ def normalise(archives: DataFrame, source: str, target: str) -> DataFrame:
                 {"archive": [new] * len(offsets), "offset": pa.array(offsets, pa.int64()), "length": pa.array(lengths, pa.int64())}
             )
 
-    each_file = archives.repartition(F.col("archive"))
+    # Names are few bytes but much work, so Spark must not merge their partitions.
+    each_file = archives.repartition(_n_tasks(archives), "archive")
     return staged(each_file.mapInArrow(rewrite, "archive string, offset long, length long"), "archive-index")
 
 
@@ -236,7 +241,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     stretch = F.floor(F.col("offset") / (4 * CHUNK))
-    spread = index.repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+    spread = index.repartition(_n_tasks(index), "archive", stretch).sortWithinPartitions("archive", "offset")
     return spread.mapInArrow(read, RECORD_SCHEMA)
 
 

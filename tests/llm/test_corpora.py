@@ -165,6 +165,16 @@ def test_archives_round_trip(spark):
     assert sidecars.count() == len(htmls)
 
 
+def test_many_small_archives_are_handled_by_many_tasks(spark):
+    page_rows = spark.range(40).selectExpr("id AS page_id", "'u' AS url", "repeat('a', 50) AS html")
+    folder = new_work_dir(spark, "warc-test")
+    archives = warc.write_streams(warc.page_records(page_rows).repartition(40, "page_id"), f"{folder}/a")
+    index = warc.normalise(archives, f"{folder}/a", f"{folder}/b")
+    assert len(index.inputFiles()) > 4  # one written file per task
+    read = warc.read_records(index, f"{folder}/b").withColumn("task", F.spark_partition_id())
+    assert read.count() == 40 and read.select("task").distinct().count() > 4
+
+
 def test_pipeline_keeps_clean_documents(spark):
     if not __import__("os").environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
