@@ -28,66 +28,108 @@ MAX_LANGUAGES = 200
 SLICE_CHARS = 2_000_000  # text that is parsed at once in a task
 WINDOW = 1024  # texts are parsed in windows of so many letters, each beginning a new phrase
 UNKNOWN = "und"
-NOT_LETTERS = r"[^\p{L}\p{M}]+"
+# Marks belong to the letter before them; those of emoji and other signs are no letters.
+NOT_LETTERS = r"(?:(?:[^\p{L}\p{M}]|^\p{M})\p{M}*)+"
+COLUMNS = 64  # letters of a language that have a column in its table
 
 
 @dataclass
-class LanguageModel:
-    """Transition tables by language; a cell is twice the next state's row, plus 1 where a phrase begins."""
+class ParsingTable:
+    """Where parsing goes on after a letter: a cell is twice the next state's row, plus 1 where a phrase begins.
+
+    The frequent letters of a language have a column each. Languages with
+    thousands of letters use most of them in few places, so the moves for all
+    others are kept in a sorted list.
+    """
+
+    width: int
+    columns: np.ndarray  # by letter; 0 for letters without a column
+    cells: np.ndarray
+    begin: np.ndarray  # by letter: the cell where it begins a phrase
+    moves: np.ndarray  # row and letter as one number, sorted
+    targets: np.ndarray
+
+    @property
+    def start(self) -> int:
+        return len(self.cells) - self.width
+
+    def step(self, rows: np.ndarray, letters: np.ndarray) -> np.ndarray:
+        """The next cell for each row and letter."""
+        columns = self.columns[letters]
+        cells = self.cells[rows + columns]
+        if len(self.moves):
+            other = np.flatnonzero(columns == 0)
+            keys = rows[other] * len(self.begin) + letters[other]
+            at = np.searchsorted(self.moves, keys).clip(max=len(self.moves) - 1)
+            cells[other] = np.where(self.moves[at] == keys, self.targets[at], self.begin[letters[other]])
+        return cells
 
+
+@dataclass
+class LanguageModel:
     languages: list[str]
-    letters: np.ndarray  # sorted code points; others share column 0
-    tables: list[np.ndarray]
+    letters: np.ndarray  # sorted code points, numbered from 1; all others are 0
+    tables: list[ParsingTable]
     usual_rate: list[float]  # phrases per character in a language's own texts
 
 
-def suffix_automaton(text: list[int], width: int) -> np.ndarray:
-    """The automaton of all substrings of ``text`` as a table of next states, -1 where a substring ends."""
-    size = 2 * len(text) + 1
-    step = np.full((size, width), -1, np.int32)
-    link, length = [-1] * size, [0] * size
-    last, states = 0, 1
-    moves: list[dict[int, int]] = [{}]
+def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+    """The automaton of all substrings of ``text``: the next state for each letter, by state."""
+    link, length = [-1], [0]
+    last, moves = 0, [{}]
+
+    def add(out: dict[int, int], size: int, to: int) -> int:
+        moves.append(out)
+        length.append(size)
+        link.append(to)
+        return len(moves) - 1
+
     for letter in text:
-        new, states = states, states + 1
-        moves.append({})
-        length[new] = length[last] + 1
+        new = add({}, length[last] + 1, 0)
         at = last
         while at >= 0 and letter not in moves[at]:
             moves[at][letter] = new
             at = link[at]
-        if at < 0:
-            link[new] = 0
-        else:
+        if at >= 0:
             found = moves[at][letter]
             if length[found] == length[at] + 1:
                 link[new] = found
             else:
-                copy, states = states, states + 1
-                moves.append(dict(moves[found]))
-                length[copy], link[copy] = length[at] + 1, link[found]
+                copy = add(dict(moves[found]), length[at] + 1, link[found])
                 while at >= 0 and moves[at].get(letter) == found:
                     moves[at][letter] = copy
                     at = link[at]
                 link[found] = link[new] = copy
         last = new
-    for state, out in enumerate(moves):
-        for letter, target in out.items():
-            step[state, letter] = target
-    return step[:states]
+    return moves
 
 
-def parsing_table(step: np.ndarray) -> np.ndarray:
-    """Next rows for greedy parsing: where no phrase goes on, the next one begins with the same letter.
+def parsing_table(moves: list[dict[int, int]], n_letters: int) -> ParsingTable:
+    """The table for greedy parsing: where no phrase goes on, the next one begins with the same letter.
 
     The last row is where parsing starts, and where it goes on after a letter
-    that the sample lacks, which is a phrase of its own.
+    that the sample lacks, which is a phrase of its own. ``n_letters`` counts
+    the letters of all languages and the one that stands for others.
     """
-    states, width = step.shape
-    begin = np.where(step[0] >= 0, step[0], states)
-    rows = np.vstack([np.where(step >= 0, step, begin), begin]) * width
-    begins = np.vstack([step < 0, np.ones(width, bool)])
-    return (rows * 2 + begins).astype(np.int32).ravel()
+    sizes = np.fromiter(map(len, moves), np.int64, len(moves))
+    states = np.repeat(np.arange(len(moves)), sizes)
+    letters = np.fromiter((x for out in moves for x in out), np.int64, len(states))
+    targets = np.fromiter((t for out in moves for t in out.values()), np.int64, len(states))
+    used = np.bincount(letters, minlength=n_letters)
+    own = np.argsort(-used, kind="stable")[:min(COLUMNS, np.count_nonzero(used))]
+    columns = np.zeros(n_letters, np.int64)
+    columns[own] = np.arange(1, len(own) + 1)
+    width = len(own) + 1
+    begin = np.full(n_letters, len(moves) * width * 2 + 1, np.int64)
+    first = states == 0
+    begin[letters[first]] = targets[first] * width * 2 + 1
+    cells = np.empty((len(moves) + 1, width), np.int64)
+    cells[:] = np.concatenate([[len(moves) * width * 2 + 1], begin[own]])
+    dense = columns[letters] > 0
+    cells[states[dense], columns[letters[dense]]] = targets[dense] * width * 2
+    keys = states[~dense] * width * n_letters + letters[~dense]
+    order = np.argsort(keys)
+    return ParsingTable(width, columns, cells.ravel().astype(np.int32), begin, keys[order], targets[~dense][order] * width * 2)
 
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
@@ -106,13 +148,13 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     start, size, owner = start[order], size[order], owner[order]
     active = np.searchsorted(-size, -np.arange(WINDOW), side="left")  # windows longer than each offset
     counts = np.zeros((len(texts), len(model.tables)), np.int64)
-    rows = [np.full(len(owner), len(table) - len(model.letters) - 1) for table in model.tables]
+    rows = [np.full(len(owner), table.start) for table in model.tables]
     phrases = [np.zeros(len(owner), np.int64) for _ in model.tables]
     for offset in range(int(size[0]) if len(size) else 0):
         n = active[offset]
         letters = codes[start[:n] + offset]
         for table, row, count in zip(model.tables, rows, phrases):
-            cell = table[row[:n] + letters]
+            cell = table.step(row[:n], letters)
             count[:n] += cell & 1
             row[:n] = cell >> 1
     for language, count in enumerate(phrases):
@@ -121,7 +163,7 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
 
 
 def letters_of(text: Column) -> Column:
-    """Lower-case letters with one space for everything between them."""
+    """Lower-case letters with one space for everything between them; nothing for a text without any letter."""
     return F.trim(F.regexp_replace(F.lower(text), NOT_LETTERS, " "))
 
 
@@ -167,7 +209,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
         text = sample[language][:needed]
         cut = max(len(text) // 2, 1)
         codes = (np.searchsorted(points, np.frombuffer(text[:cut].encode("utf-32-le"), np.uint32)) + 1).tolist()
-        model.tables.append(parsing_table(suffix_automaton(codes, len(points) + 1)))
+        model.tables.append(parsing_table(suffix_automaton(codes), len(points) + 1))
         calibration.append(text[cut:] or text)
     if languages:
         own = np.diag(phrase_counts(calibration, model))
@@ -176,7 +218,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``strangeness``, judged by the text alone.
+    """``docs`` with new columns ``lang_pred``, ``score`` and ``strangeness``, judged by the text alone.
 
     ``score`` is the lead over the second language (0 to 1). ``strangeness``
     is the number of phrases relative to what the winner's own texts need:
@@ -205,6 +247,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array(out, pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("strangeness", pa.float64())]))
 
     judged = F.struct(judge(letters_of(F.col("text"))).alias("judged"))
+    docs = docs.drop("lang_pred", "score", "strangeness")
     return docs.withColumn("_language", judged).select(*docs.columns, "_language.judged.*")
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from segmentry.llm import languages, packing, personal_data, pieces, quality, token_counts
 from segmentry.llm.tables import documents
@@ -53,8 +54,6 @@ def test_pieces_equal_the_library_and_decode(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rng = np.random.default_rng(3)
     texts = ODD_TEXTS + ["".join(rng.choice(list("abenrst  .é1="), 40)) for _ in range(300)]
-    from pyspark.sql import functions as F
-
     for row in pieces.with_pieces(frame(spark, texts), F.col("text"), path).collect():
         text = row["text"]
         assert row["ids"] == (None if text is None else library.encode(text))
@@ -145,6 +144,26 @@ def test_languages_without_letters_or_labels(spark):
     assert languages.with_language(frame(spark, ["hello"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_signs_with_marks_are_no_letters(spark):
+    texts = ["\u2764\ufe0f \u2600\ufe0f 12", "\u0301\u0301", "e\u0301te\u0301 \u2764\ufe0f!", "\u0301a"]
+    rows = frame(spark, texts, "x")
+    got = [r[0] for r in rows.orderBy("doc_id").select(languages.letters_of(F.col("text"))).collect()]
+    assert got == ["", "", "e\u0301te\u0301", "a"]
+    judged = languages.with_language(rows.withColumn("score", F.lit(7)), languages.learn_languages(rows))
+    assert [r["lang_pred"] for r in judged.orderBy("doc_id").collect()] == ["und", "und", "x", "x"] and judged.columns.count("score") == 1
+
+
+def test_a_language_of_many_letters(spark):
+    # Made-up languages: one of 5,000 ideographs that follow each other in pairs, one of few letters.
+    rng = np.random.default_rng(1)
+    signs = "".join(chr(0x4E00 + 2 * i) + chr(0x4E01 + 2 * i) for i in rng.integers(0, 2500, 60_000))
+    rows = [(i, signs[i * 1000:(i + 1) * 1000], "many") for i in range(120)] + [(200 + i, f"hello my {i} friends " * 40, "few") for i in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(docs.filter("doc_id % 3 <> 0"))
+    assert sum(t.cells.nbytes + t.moves.nbytes + t.targets.nbytes for t in model.tables) < 60_000_000
+    assert languages.with_language(docs.filter("doc_id % 3 = 0"), model).filter("lang <> lang_pred").count() == 0
+
+
 def test_a_very_long_text_leaves_its_language_a_sample(spark, monkeypatch):
     monkeypatch.setattr(languages, "SAMPLE_CHARS", 400)
     monkeypatch.setattr(languages, "CALIBRATION_CHARS", 400)
@@ -155,11 +174,13 @@ def test_a_very_long_text_leaves_its_language_a_sample(spark, monkeypatch):
     assert languages.learn_languages(rows).languages == [f"l{i}" for i in range(8)]
 
 
-def test_phrases_equal_a_plain_search():
+@pytest.mark.parametrize("columns", [64, 3])
+def test_phrases_equal_a_plain_search(monkeypatch, columns):
+    monkeypatch.setattr(languages, "COLUMNS", columns)
     sample, text = "the cat sat on the mat and the dog sat on the cat ", "a dog on the mat sat with the cattle"
     letters = np.unique(np.frombuffer(sample.encode("utf-32-le"), np.uint32))
     codes = (np.searchsorted(letters, np.frombuffer(sample.encode("utf-32-le"), np.uint32)) + 1).tolist()
-    table = languages.parsing_table(languages.suffix_automaton(codes, len(letters) + 1))
+    table = languages.parsing_table(languages.suffix_automaton(codes), len(letters) + 1)
     got = languages.phrase_counts([text, "", "t"], languages.LanguageModel(["x"], letters, [table], [1.0]))
     phrases, at = 0, 0
     while at < len(text):
