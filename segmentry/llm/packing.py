@@ -23,8 +23,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from segmentry.llm.tables import NOT_WORD, documents, staged
 from segmentry.llm.token_counts import load_tokenizer, word_tokenizer_path
@@ -34,6 +36,7 @@ END_OF_TEXT = 1
 GROUPS = 64  # groups of large lengths
 LARGE = 8  # lengths above a LARGE-th of the capacity are large
 CACHED_WORDS = 800_000  # words whose ids a process remembers
+CACHED_LENGTH = 48  # characters of the longest word that it remembers, which bounds their bytes
 
 _known: dict[str, dict[str, bytes]] = {}  # by tokenizer: the ids of words
 
@@ -60,9 +63,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                 found = list(map(known.get, words))
                 if None in found:
                     new = list({w for w, ids in zip(words, found) if ids is None})
-                    for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                        known[word] = array("I", encoded.ids).tobytes()
-                    found = [known[w] if ids is None else ids for w, ids in zip(words, found)]
+                    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+                    ids_of = {word: array("I", e.ids).tobytes() for word, e in zip(new, encoded)}
+                    known.update((word, ids) for word, ids in ids_of.items() if len(word) <= CACHED_LENGTH)
+                    found = [ids_of[w] if ids is None else ids for w, ids in zip(words, found)]
                 ids = b"".join([*found, end])
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
@@ -192,20 +196,37 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
     return plan
 
 
+def _numbered(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with a ``_number`` among those of equal length in their ``_part``, which is the task that writes them."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, seen = TaskContext.get().partitionId(), defaultdict(int)
+        for batch in batches:
+            lengths = batch.column("length").to_numpy(False)
+            order = np.argsort(lengths, kind="stable")
+            values, first, times = np.unique(lengths[order], return_index=True, return_counts=True)
+            numbers = np.empty(len(lengths), np.int64)
+            numbers[order] = np.arange(len(lengths)) - np.repeat(first - [seen[v] for v in values.tolist()], times)
+            for value, n in zip(values.tolist(), times.tolist()):
+                seen[value] += n
+            yield batch.append_column("_part", pa.array(np.full(len(lengths), part))).append_column("_number", pa.array(numbers))
+
+    schema = StructType([*pieces.schema.fields, StructField("_part", LongType()), StructField("_number", LongType())])
+    return pieces.mapInArrow(number, schema)
+
+
 def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; every sequence is filled from 0 without gaps.
 
-    ``pieces`` needs a column ``length``; all others are carried along, and
-    repeated rows are packed like any others. An empty table stays empty.
+    ``pieces`` needs a column ``length``; all others are carried along (but
+    for earlier places), and repeated rows are packed like any others. An empty
+    table stays empty.
     """
     spark = pieces.sparkSession
-    rows = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    part = F.shiftright("_row", 33)  # the task that wrote the row
-    # Numbers per length: first within each part, then after those of earlier parts.
-    numbered = rows.withColumn("_part", part).withColumn(
-        "_number", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
-    )
-    counts = staged(rows.groupBy("length", part.alias("_part")).agg(F.count("*").alias("n")), "lengths")
+    names = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    rows = staged(_numbered(pieces.select(names)), "pieces")
+    counts = staged(rows.groupBy("length", "_part").agg(F.count("*").alias("n")), "lengths")
+    # Numbers per length: after those of earlier parts.
     earlier = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "_part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
     plan = plan_sequences({r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
@@ -224,10 +245,10 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             [pa.array(sequence + inside // each), pa.array(offset + inside % each * length)], ["sequence_id", "offset"]
         )
 
-    placed = numbered.join(before, ["length", "_part"]).withColumn(
+    placed = rows.join(before, ["length", "_part"]).withColumn(
         "_place", place(F.col("length").cast("long"), F.col("_number") + F.col("_before"))
     )
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    return placed.select(*names, "_place.sequence_id", "_place.offset")
 
 
 def sequences(placed: DataFrame) -> DataFrame:
