@@ -35,6 +35,7 @@ from segmentry.llm.tables import documents
 SPACE = "▁"  # stands for a blank inside pieces
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+OCCURRING_BITS = np.uint64((1 << 21) - 1)
 NEVER = np.iinfo(np.int64).max
 SLICE_CHARS = 4_000_000  # text whose words are searched together
 CACHED_WORDS = 600_000  # words whose pieces a process remembers
@@ -114,6 +115,8 @@ class PieceModel:
             self.edges.append((pieces, merged_at))
         hashes = {int(self._prefix_hashes(np.array([[ord(c) for c in name]], np.uint64))[0, -1]): i for name, i in usable.items()}
         self.keys = np.array(sorted(hashes), np.uint64)
+        self.occurring = np.zeros(int(OCCURRING_BITS) + 1, bool)
+        self.occurring[self.keys & OCCURRING_BITS] = True
         self.key_pieces = np.array([hashes[int(k)] for k in self.keys], np.int64)
         self.widest = max(map(len, usable), default=1)
         self.powers = np.cumprod(np.concatenate([[np.uint64(1)], np.full(self.widest, BASE)]), dtype=np.uint64)
@@ -156,18 +159,19 @@ class PieceModel:
         for end in range(1, length + 1):
             widths = np.arange(1, min(self.widest, end) + 1)
             probes = hashes[:, end, None] - hashes[:, end - widths] * self.powers[widths]
-            at = np.searchsorted(self.keys, probes).clip(max=len(self.keys) - 1)
-            rows, columns = np.nonzero(self.keys[at] == probes)
-            pieces = self.key_pieces[at[rows, columns]]
+            # Few substrings are pieces; a small table of hash bits rejects nearly all others before the search.
+            rows, columns = np.nonzero(self.occurring[probes & OCCURRING_BITS])
+            found = probes[rows, columns]
+            at = np.searchsorted(self.keys, found).clip(max=len(self.keys) - 1)
+            known = np.flatnonzero(self.keys[at] == found)
+            rows, columns, pieces = rows[known], columns[known], self.key_pieces[at[known]]
             starts = end - widths[columns]
             fits = starts == 0
             inner = np.flatnonzero(~fits)
             fits[inner] = self.may_meet(last[rows[inner], starts[inner]], pieces[inner])
-            score = np.zeros(probes.shape, np.int8)
-            score[rows[fits], columns[fits]] = 1
-            best = score.argmax(axis=1)
-            found = score[np.arange(len(words)), best] > 0
-            last[found, end] = self.key_pieces[at[found, best[found]]]
+            fitting = np.flatnonzero(fits)
+            ended, first = np.unique(rows[fitting], return_index=True)  # the shortest piece that fits, by row
+            last[ended, end] = pieces[fitting[first]]
         steps, ends, rows = [], np.full(len(words), length), np.arange(len(words))
         while (ends > 0).any():
             piece = np.where(ends > 0, last[rows, ends], -2)
