@@ -7,13 +7,13 @@ import itertools
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from segmentry.operators.ranking import ranking_quality, with_shared_ranks
-from segmentry.plans import players, refresh, styles, winners
+from segmentry.plans import players, refresh, reports, styles, winners
 from segmentry.plans.schemas import landed_player_rows
 from segmentry.schema import PLAYER_COLUMNS
 from segmentry.session import new_work_dir
@@ -151,6 +151,53 @@ def test_inconsistent_matches(spark, data_root, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_retention(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    weeks = defaultdict(set)
+    for r in match_stats(spark, tables_dir).collect():
+        if (time := real_time(r["date"])) and r["player_name"] not in (None, "anonymous_player"):
+            day = datetime.date.fromisoformat(time[:10])
+            weeks[r["player_name"]].add(day - datetime.timedelta(days=day.weekday()))
+    latest, cohorts = max(max(w) for w in weeks.values()), defaultdict(list)
+    for own in weeks.values():
+        cohorts[min(own)].append(own)
+    want = {}
+    for cohort, members in cohorts.items():
+        for later in range((latest - cohort).days // 7 + 1):
+            active = sum(cohort + datetime.timedelta(weeks=later) in own for own in members)
+            want[cohort, later] = (len(members), active, active / len(members))
+    got = {(r["cohort_week"], r["weeks_later"]): tuple(r)[2:] for r in players.player_retention(spark, tables_dir).collect()}
+    assert got == want
+
+
+def agreed(votes) -> object:
+    """The value of most different (player, file, value) votes, the larger of equals."""
+    n = Counter(v for *_, v in set(votes) if v is not None)
+    return max(n, key=lambda v: (n[v], v), default=None)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reconciled_reports(spark, data_root, scale):
+    tables_dir = f"{data_root}/{scale}"
+    matches = defaultdict(list)
+    for r in spark.read.parquet(f"{tables_dir}/match_reports.parquet").collect():
+        if r["match_id"] is not None:
+            matches[r["match_id"]].append((tuple(plain(r[c]) for c in players.PLAYER_VALUES), r["file_name"], r))
+    want = Counter()
+    for match, own in matches.items():
+        vote = lambda f, rows: agreed([(p, file, f(r)) for p, file, r in rows])
+        mode = vote(lambda r: r["match_mode"] and r["match_mode"].strip(" ").lower(), own)
+        date, game_size, party = (vote(lambda r: r[c], own) for c in ("date", "game_size", "party_size"))
+        for player in {p for p, *_ in own}:
+            rows = [x for x in own if x[0] == player]
+            team = vote(lambda r: r["team_id"], rows)
+            placement = vote(lambda r: r["team_placement"], [x for x in own if x[2]["team_id"] == team]) if team is not None else None
+            want[date, game_size, match, mode, party, *player, team, placement, len({f for _, f, _ in rows})] += 1
+    got = Counter(tuple(map(plain, r)) for r in reports.reconcile_match_reports(spark, tables_dir).collect())
+    assert got == want
+
+
 def test_null_values_are_no_disagreement(spark):
     rows = [dict(game_size=None, match_mode=None, party_size=None, player_name=str(i)) for i in range(5)] + [dict()]
     assert players.inconsistent_matches(player_rows(spark, rows[:5])).collect() == []
