@@ -35,6 +35,7 @@ from segmentry.llm.tables import documents
 SPACE = "▁"  # stands for a blank inside pieces
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
+ANSWERS = 1 << 20
 OCCURRING_BITS = np.uint64((1 << 21) - 1)
 NEVER = np.iinfo(np.int64).max
 SLICE_CHARS = 4_000_000  # text whose words are searched together
@@ -69,6 +70,7 @@ class PieceModel:
         self.rank[order] = np.arange(len(order))
         self._ids, self._ranks = plain, {name: int(self.rank[i]) for name, i in plain.items()}
         self.length = np.array([len(n) for n in names] + [1])
+        self.answers = None
         self._find_merges(plain)
 
     def _merge(self, symbols: list[str], until: int = 1) -> list[str]:
@@ -129,8 +131,25 @@ class PieceModel:
         return out
 
     def may_meet(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each piece of ``left`` can stand before that of ``right``: no earlier merge joins their edges."""
-        pairs, back = np.unique(left * (self.unknown + 1) + right, return_inverse=True)
+        """Whether each piece of ``left`` can stand before that of ``right``; a process remembers most answers."""
+        pairs = left * (self.unknown + 1) + right
+        if self.answers is None:
+            self.answers = np.full(ANSWERS, -1, np.int64), np.zeros(ANSWERS, bool)
+        asked, fits = self.answers
+        slots = (pairs.astype(np.uint64) * BASE >> np.uint64(40)).astype(np.int64) % ANSWERS
+        out, new = fits[slots], np.flatnonzero(asked[slots] != pairs)
+        if len(new):
+            different, first, back = np.unique(pairs[new], return_index=True, return_inverse=True)
+            decided = self._decide(different)
+            out[new] = decided[back]
+            places = slots[new[first]]
+            # Of pairs with one place, only the last is kept, so that question and answer belong together.
+            places, kept = np.unique(places[::-1], return_index=True)
+            asked[places], fits[places] = different[::-1][kept], decided[::-1][kept]
+        return out
+
+    def _decide(self, pairs: np.ndarray) -> np.ndarray:
+        """Whether no earlier merge joins the edges of each pair of pieces."""
         left, right = pairs // (self.unknown + 1), pairs % (self.unknown + 1)
         fits = np.ones(len(pairs), bool)
         (firsts, first_merged), (lasts, last_merged) = self.edges
@@ -148,7 +167,7 @@ class PieceModel:
                 crosses = (rank < last_merged[a, i]) & (rank <= first_merged[b, j]) & (rank < NEVER)
                 fits[rows[crosses]] = False
                 rows = rows[~crosses]
-        return fits[back]
+        return fits
 
     def search(self, words: list[str]) -> list[list[int]]:
         """The pieces of words of equal length; characters that the model lacks are `unknown`."""
