@@ -150,7 +150,7 @@ FINDERS: dict[str, tuple[Callable[[str], Iterator[tuple[int, int]]], float, str]
         "card|visa|amex|credit|diners|karte|tarjeta|carte",
     ),
     "secret": (
-        _pattern(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9+/_-])", _always),
+        _pattern(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9+/_-])", _always),
         0.3,
         "token|secret|password|passwd|apikey|api_key|api key|credential",
     ),

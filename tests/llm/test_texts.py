@@ -233,3 +233,11 @@ def test_packed_sequences_hold_every_document(spark, folder):
         assert zlib.crc32(part) == zlib.crc32(row["ids"])
     with pytest.raises(ValueError):
         packing.plan_sequences({65: 1}, 64)
+
+
+def test_credentials_of_any_length_are_found():
+    # Made-up keys, the long ones longer than any that services hand out today.
+    for n in (20, 200, 208, 100_000):
+        key = ("a1B2" * (n // 4))[:n]
+        text = f"the api key {key} expires"
+        assert [(kind, text[a:b]) for kind, a, b, _ in personal_data.find_spans(text) if kind == "secret"] == [("secret", key)]
