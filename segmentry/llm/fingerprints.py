@@ -17,10 +17,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmentry.llm.tables import NOT_WORD
+from segmentry.llm.tables import NOT_WORD, documents, staged
 
 BITS = 128
 RADIUS = 6
@@ -102,3 +102,23 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -
     pairs = keyed(queries, "query").join(keyed(prints, "found"), "key")
     bits = distance(F.col("query"), F.col("found"))
     return pairs.select("query", "found", bits.alias("bits")).filter(F.col("bits") <= radius).distinct()
+
+
+def close_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """For each row of ``prints`` (``doc_id``, ``fingerprint``) that is ``asked`` for, how many others are within ``radius``.
+
+    Equal fingerprints are searched once and counted as often as they occur,
+    so exact copies make no pairs. Texts without a word are close to each other.
+    """
+    prints = staged(prints.select("doc_id", "fingerprint"), "fingerprints")
+    values = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    queries = prints.filter(asked)
+    pairs = within_radius(queries, values, radius)
+    n_close = pairs.join(values, F.col("found") == F.col("fingerprint")).groupBy("query").agg((F.sum("n") - 1).alias("n_close"))
+    return queries.join(n_close, F.col("fingerprint") == F.col("query")).select("doc_id", as_text(F.col("fingerprint")).alias("fingerprint"), "n_close")
+
+
+def document_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of all documents are close to each one whose id is divisible by 20."""
+    prints = documents(spark, tables_dir).select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
+    return close_documents(prints, F.col("doc_id") % 20 == 0)

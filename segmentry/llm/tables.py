@@ -1,10 +1,12 @@
-"""The corpus tables these operators read, and intermediate tables in the shared folder."""
+"""The corpus tables these operators read; ``staged`` writes intermediate ones to the shared folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from segmentry.session import new_work_dir
+from segmentry.sources.tables import read_table, staged
+
+__all__ = ["DOCUMENT_COLUMNS", "NOT_WORD", "WORD", "documents", "pages", "staged"]
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -14,19 +16,8 @@ NOT_WORD = r"[\x20\x09-\x0D]+"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    return read_table(spark, tables_dir, "documents")
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the session's shared folder and read it back.
-
-    Later steps then start from files every executor sees, so a lost executor
-    costs only its running tasks, and work shared by several steps runs once.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return read_table(spark, tables_dir, "pages")
