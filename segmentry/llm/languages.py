@@ -29,7 +29,8 @@ SLICE_CHARS = 2_000_000  # text that is parsed at once in a task
 WINDOW = 1024  # texts are parsed in windows of so many letters, each beginning a new phrase
 UNKNOWN = "und"
 # Marks belong to the letter before them; those of emoji and other signs are no letters.
-NOT_LETTERS = r"(?:(?:[^\p{L}\p{M}]|^\p{M})\p{M}*)+"
+# No group is repeated: Java's matcher recurses for each repetition, and a long run would overflow the stack.
+NOT_LETTERS = r"(?:[^\p{L}\p{M}]|^\p{M})\P{L}*+"
 COLUMNS = 64  # letters of a language that have a column in its table
 
 

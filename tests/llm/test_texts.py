@@ -153,6 +153,13 @@ def test_signs_with_marks_are_no_letters(spark):
     assert [r["lang_pred"] for r in judged.orderBy("doc_id").collect()] == ["und", "und", "x", "x"] and judged.columns.count("score") == 1
 
 
+def test_long_runs_without_letters(spark):
+    # Made-up texts: a table of numbers, a ruled line and signs with marks, each longer than ordinary prose ever is.
+    texts = ["a" + run * 60_000 + "b" for run in ("1 ", "-", "\u2764\ufe0f")]
+    rows = frame(spark, texts, "x")
+    assert [r[0] for r in rows.select(languages.letters_of(F.col("text"))).collect()] == ["a b"] * 3
+
+
 def test_a_language_of_many_letters(spark):
     # Made-up languages: one of 5,000 ideographs that follow each other in pairs, one of few letters.
     rng = np.random.default_rng(1)
