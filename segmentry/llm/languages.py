@@ -13,10 +13,12 @@ vectorised lookup advances all texts by a character.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,8 +139,9 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> np.ndarray:
     """Phrases that each text needs in each language (texts by languages)."""
     lengths = np.array([len(t) for t in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    place = np.searchsorted(model.letters, points).clip(max=max(len(model.letters) - 1, 0))
-    codes = np.where(model.letters[place] == points, place + 1, 0).astype(np.int32)
+    numbers = np.zeros(sys.maxunicode + 1, np.int32)
+    numbers[model.letters] = np.arange(1, len(model.letters) + 1)
+    codes = numbers[points]
     windows = -(-lengths // WINDOW)
     owner = np.repeat(np.arange(len(texts)), windows)
     first = np.cumsum(windows) - windows
@@ -233,12 +236,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         model = shared.value
         out: list[dict] = [{"lang_pred": UNKNOWN, "score": 0.0, "strangeness": None}] * len(texts)
-        values = texts.to_pylist()
-        known = [i for i, text in enumerate(values) if text]
-        if known and model.languages:
-            lengths = np.array([len(values[i]) for i in known])
-            slices = np.split(np.array(known), np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_CHARS)) + 1)
-            counts = np.concatenate([phrase_counts([values[i] for i in part], model) for part in slices])
+        lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        known = np.flatnonzero(lengths)
+        if len(known) and model.languages:
+            lengths = lengths[known]
+            slices = np.split(known, np.flatnonzero(np.diff(np.cumsum(lengths) // SLICE_CHARS)) + 1)
+            counts = np.concatenate([phrase_counts(texts.take(pa.array(part)).to_pylist(), model) for part in slices])
             rates = counts / lengths[:, None] / np.array(model.usual_rate)
             best = rates.argmin(axis=1)
             ranked = np.sort(rates, axis=1)
