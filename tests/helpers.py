@@ -15,3 +15,8 @@ def player_rows(spark, rows: list[dict]):
     """A player frame (15 columns) from partial rows; missing fields take plain defaults."""
     data = [tuple({**DEFAULTS, **r}[c] for c in PLAYER_COLUMNS) for r in rows]
     return spark.createDataFrame(data, PLAYER_SCHEMA)
+
+
+def moves(df) -> int:
+    """How often the plan of ``df`` moves rows between tasks by their keys."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
