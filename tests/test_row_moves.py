@@ -23,3 +23,10 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark):
     files.compact(spark.read.parquet(source), compacted, 2)
     homes = spark.read.parquet(compacted).groupBy("part").agg(F.count_distinct(F.input_file_name()).alias("n"), F.count("*").alias("rows"))
     assert [r["n"] for r in homes.collect()] == [1] * 8 and homes.agg(F.sum("rows")).first()[0] == 800
+
+
+def test_a_redelivery_check_sorts_no_unmoved_rows(spark):
+    kept = cleaning.earliest_copies(landed_rows(spark))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert moves(kept) == 1 and "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+    assert kept.agg(F.sum("n_copies")).first()[0] == 24 and kept.count() == 12
