@@ -30,3 +30,9 @@ def test_a_redelivery_check_sorts_no_unmoved_rows(spark):
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert moves(kept) == 1 and "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
     assert kept.agg(F.sum("n_copies")).first()[0] == 24 and kept.count() == 12
+
+
+def test_a_leaderboard_reads_its_rows_once(spark):
+    board = players.leaderboard(landed_rows(spark))
+    assert "player_survive_time" not in board._jdf.queryExecution().executedPlan().toString()
+    assert {r["n_matches"] for r in board.collect()} == {3}
