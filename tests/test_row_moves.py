@@ -36,3 +36,7 @@ def test_a_leaderboard_reads_its_rows_once(spark):
     board = players.leaderboard(landed_rows(spark))
     assert "player_survive_time" not in board._jdf.queryExecution().executedPlan().toString()
     assert {r["n_matches"] for r in board.collect()} == {3}
+
+
+def test_inconsistent_matches_move_rows_once_and_teams_once(spark):
+    assert moves(players.inconsistent_matches(landed_rows(spark))) == 2
