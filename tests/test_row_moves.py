@@ -40,3 +40,8 @@ def test_a_leaderboard_reads_its_rows_once(spark):
 
 def test_inconsistent_matches_move_rows_once_and_teams_once(spark):
     assert moves(players.inconsistent_matches(landed_rows(spark))) == 2
+
+
+def test_style_histories_move_rows_once(spark):
+    histories = players.style_histories(landed_rows(spark).withColumn("cluster", F.lit(1)))
+    assert moves(histories) == 1 and {r["n_played"] for r in histories.collect()} == {3}
