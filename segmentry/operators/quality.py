@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from segmentry.functions import rules
 from segmentry.functions.vectors import as_double
-from segmentry.schema import PLAYER_COLUMNS, SEGMENT_COLUMN, TABLE_COLUMNS, WINNER_FEATURES
+from segmentry.schema import MATCH_START, PLAYER_COLUMNS, SEGMENT_COLUMN, TABLE_COLUMNS, WINNER_FEATURES
 
 # Digits and dashes of a calendar date at the start of the match date text.
 DATE_PREFIX_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -54,7 +54,8 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     from the groups; matches and handles are counted from their own columns.
     Null fields are equal here, and NaN is one value.
     """
-    same = df.groupBy(*TABLE_COLUMNS).agg(F.count("*").alias("n"))
+    # One move serves both groupings.
+    same = df.select(*TABLE_COLUMNS).repartition(*MATCH_START).groupBy(*TABLE_COLUMNS).agg(F.count("*").alias("n"))
     players = same.groupBy(*PLAYER_COLUMNS).agg(F.sum("n").alias("n"), F.count("*").alias("n_all"))
     rows = players.agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_distinct_rows"), F.sum("n_all").alias("n_distinct_all"))
     for column, name in (("match_id", "n_matches"), ("player_name", "n_handles")):

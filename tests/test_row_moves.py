@@ -45,3 +45,9 @@ def test_inconsistent_matches_move_rows_once_and_teams_once(spark):
 def test_style_histories_move_rows_once(spark):
     histories = players.style_histories(landed_rows(spark).withColumn("cluster", F.lit(1)))
     assert moves(histories) == 1 and {r["n_played"] for r in histories.collect()} == {3}
+
+
+def test_distinct_rows_are_counted_in_one_move(spark):
+    counts = quality.distinct_counts(landed_rows(spark))
+    assert moves(counts) == 3  # rows, matches and handles
+    assert counts.first().asDict() == dict(n_rows=24, n_distinct_rows=12, n_distinct_all=12, n_matches=3, n_handles=4)
