@@ -98,7 +98,7 @@ def cleaning_report(df: DataFrame) -> DataFrame:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: nulls, NaN, padded and empty text, exact distinct values.
 
-    Each cell becomes a narrow (column, value) row. Equal values are counted
+    Each cell becomes a narrow (number of the column, value) row. Equal values are counted
     where they lie before anything is shuffled, so a frequent value is no hot
     key, and no row is carried along once per distinct count. Columns of an
     empty table have a row of zeros.
@@ -115,26 +115,24 @@ def column_profile(df: DataFrame) -> DataFrame:
     cells = [
         F.struct(
             F.lit(i + 1).alias("ordinal"),
-            F.lit(f.name).alias("column_name"),
-            F.lit(isinstance(f.dataType, T.StringType)).alias("is_text"),
             exact_text(f).alias("value"),
         )
         for i, f in enumerate(fields)
     ]
-    keys = ["ordinal", "column_name"]
-    values = df.select(F.inline(F.array(*cells))).groupBy(*keys, "is_text", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = df.select(F.inline(F.array(*cells))).groupBy("ordinal", "value").agg(F.count(F.lit(1)).alias("n"))
     value, total = F.col("value"), lambda when: F.sum(F.when(when, F.col("n")).otherwise(0)).cast("bigint")
-    doubles = [f.name for f in fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    counts = values.groupBy(*keys).agg(
+    of_type = lambda *types: F.col("ordinal").isin([i + 1 for i, f in enumerate(fields) if isinstance(f.dataType, types)])
+    is_text = of_type(T.StringType)
+    counts = values.groupBy("ordinal").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         total(value.isNull()).alias("n_null"),
-        total(F.col("column_name").isin(doubles) & (value == "NaN")).alias("n_nan"),
-        total(F.col("is_text") & value.rlike(r"^\s|\s$")).alias("n_padded"),
-        total(F.col("is_text") & value.rlike(r"^\s*$")).alias("n_empty"),
+        total(of_type(T.DoubleType, T.FloatType) & (value == "NaN")).alias("n_nan"),
+        total(is_text & value.rlike(r"^\s|\s$")).alias("n_padded"),
+        total(is_text & value.rlike(r"^\s*$")).alias("n_empty"),
         F.count("value").cast("bigint").alias("n_distinct"),
     )
     columns = df.sparkSession.createDataFrame([(i + 1, f.name) for i, f in enumerate(fields)], "ordinal int, column_name string")
-    return columns.join(counts, keys, "left").fillna(0)
+    return columns.join(counts, "ordinal", "left").fillna(0)
 
 
 def invalid_features(df: DataFrame, features: list[str] = WINNER_FEATURES) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from segmentry.operators import cleaning, quality
 from segmentry.plans import players
-from segmentry.sources import files
 from segmentry.session import new_work_dir
+from segmentry.sources import files
 from tests.helpers import moves, player_rows
 
 
@@ -21,7 +21,8 @@ def test_compaction_keeps_the_rows_of_a_file_together(spark):
     source, compacted = new_work_dir(spark, "compact-source"), new_work_dir(spark, "compact-test")
     spark.range(800).repartition(8).withColumn("part", F.spark_partition_id()).write.parquet(source)
     files.compact(spark.read.parquet(source), compacted, 2)
-    homes = spark.read.parquet(compacted).groupBy("part").agg(F.count_distinct(F.input_file_name()).alias("n"), F.count("*").alias("rows"))
+    rows = spark.read.parquet(compacted).select("part", F.col("_metadata.file_path").alias("home"))
+    homes = rows.groupBy("part").agg(F.count_distinct("home").alias("n"), F.count("*").alias("rows"))
     assert [r["n"] for r in homes.collect()] == [1] * 8 and homes.agg(F.sum("rows")).first()[0] == 800
 
 
