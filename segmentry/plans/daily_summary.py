@@ -1,12 +1,15 @@
 """Playing figures by day, kept current as files land that may be days late.
 
 The summary is a table that grows by parts. A refresh first adds the new rows to
-the player table, then writes the figures of the days they touch, counted
-anew. Figures of other days are neither read nor written.
+the player table, then writes new figures of the days they touch: the stored
+ones and what the new rows add to them. Known rows are only searched for the
+matches and players of these days, and figures of other days aren't written.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from segmentry.operators.cleaning import segment_rows
 from segmentry.plans.players import is_player, match_time
 from segmentry.plans.refresh import refresh
 from segmentry.plans.schemas import landed_player_rows
-from segmentry.schema import PLAYER_COLUMNS, SEGMENT_COLUMN
+from segmentry.schema import MATCH_START, PLAYER_COLUMNS, SEGMENT_COLUMN
 from segmentry.session import new_work_dir
 from segmentry.sources import parts
 from segmentry.sources.tables import match_stats
@@ -30,14 +33,59 @@ def with_match_day(df: DataFrame) -> DataFrame:
 
 
 def daily_figures(rows: DataFrame) -> DataFrame:
-    """The figures of each day and segment of ``rows`` (with ``match_day``); copies count once."""
+    """The figures of each day and segment of ``rows`` (with ``match_day``); copies count once.
+
+    Rows are dealt out by match, where copies meet and each match is counted
+    nearly once. ``n_times`` is the number of values in the mean.
+    """
     time = F.col("player_survive_time")
-    return rows.dropDuplicates(PLAYER_COLUMNS).groupBy(*DAY).agg(
+    time = F.when(~F.isnan(time), time)
+    return rows.select("match_day", *PLAYER_COLUMNS).repartition(*MATCH_START).dropDuplicates(PLAYER_COLUMNS).groupBy(*DAY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("match_id").alias("n_matches"),
         F.count_distinct(F.when(is_player(), F.col("player_name"))).alias("n_players"),
         F.sum(F.coalesce("player_kills", F.lit(0))).alias("kills"),
-        F.avg(F.when(~F.isnan(time), time)).alias("mean_survive_time"),
+        F.avg(time).alias("mean_survive_time"),
+        F.count(time).alias("n_times"),
+    )
+
+
+def _returning(rows: DataFrame, known: DataFrame, column: str, name: str) -> DataFrame:
+    """Per day and segment of ``rows``, how many different values of ``column`` are also in ``known`` on that day."""
+    keys = [*DAY, column]
+    both = rows.select(*keys, F.lit(True).alias("new"), F.lit(False).alias("old")).unionByName(
+        known.select(*keys, F.lit(False).alias("new"), F.lit(True).alias("old"))
+    )
+    values = both.filter(F.col(column).isNotNull()).groupBy(*keys).agg(F.max("new").alias("new"), F.max("old").alias("old"))
+    return values.filter("new and old").groupBy(*DAY).agg(F.count("*").alias(name))
+
+
+def figures_with(rows: DataFrame, known: DataFrame, stored: DataFrame) -> DataFrame:
+    """The figures of the days of ``rows`` once these are added to the ``known`` ones, whose figures are ``stored``.
+
+    No row may be in both. Sums add up; matches and players that were already
+    there on a day are not counted again.
+    """
+    days = rows.select(*DAY).distinct()
+    known = known.join(days, DAY, "left_semi")
+    matches = rows.select(F.xxhash64("match_id").alias("match")).distinct()  # numbers keep this list small
+    same_matches = known.join(matches, F.xxhash64(known["match_id"]) == matches["match"], "left_semi")
+    players = lambda df: df.filter(is_player()).select(*DAY, "player_name")
+    new = daily_figures(rows)
+    for returning in (
+        _returning(rows, same_matches, "match_id", "old_matches"), _returning(players(rows), players(known), "player_name", "old_players")
+    ):
+        new = new.join(returning, DAY, "left")
+    before = stored.select(*DAY, *[F.col(c).alias(f"_{c}") for c in stored.columns if c not in DAY])
+    both = new.join(before, DAY, "left")
+    zero = F.lit(0)
+    total = lambda c: F.col(c) + F.coalesce(f"_{c}", zero)
+    times = lambda prefix: F.coalesce(F.col(f"{prefix}mean_survive_time") * F.col(f"{prefix}n_times"), zero)
+    return both.select(
+        *DAY, total("n_rows").alias("n_rows"),
+        (total("n_matches") - F.coalesce("old_matches", zero)).alias("n_matches"),
+        (total("n_players") - F.coalesce("old_players", zero)).alias("n_players"), total("kills").alias("kills"),
+        F.when(total("n_times") > 0, (times("") + times("_")) / total("n_times")).alias("mean_survive_time"), total("n_times").alias("n_times"),
     )
 
 
@@ -62,11 +110,15 @@ def refresh_summary(new: DataFrame, history: DataFrame, root: str, name: str) ->
         parts.add_part(daily_figures(with_match_day(history)), summary, HISTORY)
     part = refresh(new, history, players, name)
     stored = parts.complete_parts(spark, summary)
-    known = history.select(*PLAYER_COLUMNS).unionByName(parts.read_parts(spark, players, part.schema).select(*PLAYER_COLUMNS))
-    for added, folder in parts.complete_parts(spark, players).items():
-        if f"after-{added}" not in stored:
-            days = with_match_day(spark.read.schema(part.schema).parquet(folder)).select(*DAY).distinct()
-            parts.add_part(daily_figures(with_match_day(known).join(days, DAY, "left_semi")), summary, f"after-{added}")
+    added = {f"after-{p}": folder for p, folder in parts.complete_parts(spark, players).items()}
+    counted = [folder for figures, folder in added.items() if figures in stored]
+    read = lambda folder: spark.read.schema(part.schema).parquet(folder).select(*PLAYER_COLUMNS)
+    for figures, folder in added.items():
+        if figures not in stored:
+            known = reduce(DataFrame.unionByName, map(read, counted), history.select(*PLAYER_COLUMNS))
+            new = figures_with(with_match_day(read(folder)), with_match_day(known), current_figures(spark, summary))
+            parts.add_part(new, summary, figures)
+            counted.append(folder)
     n_added = with_match_day(part).groupBy(*DAY).agg(F.count("*").alias("n_added"))
     return current_figures(spark, summary).join(n_added, DAY, "left").select(
         *DAY, "n_rows", F.coalesce("n_added", F.lit(0)).alias("n_added"), "n_matches", "n_players", "kills", "mean_survive_time"

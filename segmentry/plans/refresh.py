@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmentry.plans.schemas import landed_player_rows
-from segmentry.schema import PARSED_COLUMNS, PLAYER_COLUMNS
+from segmentry.schema import MATCH_START, PARSED_COLUMNS, PLAYER_COLUMNS
 from segmentry.session import new_work_dir
 from segmentry.sources import parts
 from segmentry.sources.tables import match_stats
@@ -22,9 +22,12 @@ def _equal(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
 
 
 def first_lines(rows: DataFrame) -> DataFrame:
-    """One row per group of copies (equal player columns): its first line, and how many lines it has (``n_lines``)."""
+    """One row per group of copies (equal player columns): its first line, and how many lines it has (``n_lines``).
+
+    Rows are dealt out by match, in the order they come in: neighbours share most of their text and travel well compressed.
+    """
     line = F.min(F.struct("file_name", "line_no")).alias("line")
-    groups = rows.groupBy(*PLAYER_COLUMNS).agg(line, F.count("*").alias("n_lines"))
+    groups = rows.repartition(*MATCH_START).groupBy(*PLAYER_COLUMNS).agg(line, F.count("*").alias("n_lines"))
     return groups.select("line.*", *PLAYER_COLUMNS, "n_lines")
 
 
@@ -33,11 +36,12 @@ def unknown_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     A refresh brings few matches compared with those known. So the known rows
     are first reduced to these matches, which moves none of them while the
-    list of matches is small; only what is left is compared in whole.
+    list of matches is small; only what is left is compared in whole. Matches
+    are listed by a hash, as numbers take far less room than ids.
     """
     groups = first_lines(rows)
-    matches = rows.select(MATCH).distinct()
-    same_matches = known.select(*PLAYER_COLUMNS).join(matches, known[MATCH].eqNullSafe(matches[MATCH]), "left_semi")
+    matches = rows.select(F.xxhash64(MATCH).alias("match")).distinct()
+    same_matches = known.select(*PLAYER_COLUMNS).join(matches, F.xxhash64(known[MATCH]) == matches["match"], "left_semi")
     return groups.join(same_matches, _equal(groups, same_matches, PLAYER_COLUMNS), "left_anti")
 
 
