@@ -44,13 +44,6 @@ def l2_normalized(names: list[str]) -> Column:
     return F.array(*[F.when(norm == 0, v).otherwise(v / norm) for v in values])
 
 
-def l2_normalized_values(names: list[str]) -> list[Column]:
-    """The components of :func:`l2_normalized` as separate columns."""
-    values = [as_double(n) for n in names]
-    norm = F.sqrt(sum_of_squares(values))
-    return [F.when(norm == 0, v).otherwise(v / norm) for v in values]
-
-
 def scaled(value: Column, scale: Column) -> Column:
     """``value / scale`` without centring; 0 when the scale is 0 or unknown."""
     return F.when(scale.isNull() | (scale == 0), F.lit(0.0)).otherwise(value / scale)

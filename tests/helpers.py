@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from segmentry.schema import PLAYER_COLUMNS, PLAYER_SCHEMA
 
 DEFAULTS = dict(
@@ -20,3 +22,9 @@ def player_rows(spark, rows: list[dict]):
 def moves(df) -> int:
     """How often the plan of ``df`` moves rows between tasks by their keys."""
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def largest_method(df) -> int:
+    """The size in bytes of the largest method that Spark generates for ``df``; Java compiles none above 8000."""
+    code = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))

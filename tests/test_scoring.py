@@ -14,7 +14,7 @@ from segmentry.operators import clustering
 from segmentry.operators.features import movement_scaled
 from segmentry.functions.vectors import l2_normalized
 from segmentry.schema import WINNER_FEATURES
-from tests.helpers import player_rows
+from tests.helpers import largest_method, player_rows
 
 
 def test_nearest_centre_matches_brute_force(spark):
@@ -81,6 +81,15 @@ def test_network_expression_matches_numpy(spark):
         assert abs(r["probability"] - p) < 1e-12 and r["prediction"] == pred
 
 
+def test_scoring_code_is_small_enough_to_be_compiled(spark):
+    nets = {s: Network(s, [[0.1 * s] * 7] * 5, [0.2] * 5, [[0.3] * 5, [-0.1] * 5], [0.0, 0.1]) for s in (1, 2, 4)}
+    rows = player_rows(spark, [dict(party_size=s) for s in (1, 2, 3, 4, None)] + [dict(player_kills=None)])
+    scored = clf.score_with_networks(rows, nets)
+    assert largest_method(scored) < 8000
+    known = [(r["probability"] is not None, r["prediction"] is not None) for r in scored.collect()]
+    assert known == [(k, k) for k in (True, True, False, True, False, False)]
+
+
 def test_mllib_network_weights_round_trip(spark):
     rng = np.random.default_rng(11)
     rows = []
