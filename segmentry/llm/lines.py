@@ -19,6 +19,7 @@ line emit their neighbourhood.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from segmentry.llm.tables import NOT_WORD, documents, staged
 
 NEAR_WORDS = 8
+SLICE_WORDS = 200_000  # words that a task hashes at once, but for longer documents
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -56,41 +58,52 @@ def numbered_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def line_keys(docs: DataFrame) -> DataFrame:
-    """Every line with a word: its document, ``line`` number, ``n_words``, ``whole`` hash and ``halves``."""
+def _parts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """Slices of ``batch`` with SLICE_WORDS words, or one document: their lines, and where documents and lines begin and end."""
+    lines = batch.column("lines")
+    words = lines.values.offsets.to_numpy()[lines.offsets.to_numpy()].astype(np.int64)
+    cuts = np.flatnonzero(np.diff((words[1:] - words[0]) // SLICE_WORDS)) + 1
+    for start, end in itertools.pairwise([0, *cuts.tolist(), len(batch)]):
+        part = batch.slice(start, end - start)
+        lines = part.column("lines")
+        inner = lines.flatten()
+        doc_ends, ends = lines.offsets.to_numpy().astype(np.int64), inner.offsets.to_numpy().astype(np.int64)
+        yield part, inner.flatten(), doc_ends - doc_ends[0], ends - ends[0]
+
+
+def hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`line_keys` for batches of :func:`numbered_lines`, a limited number of words at a time."""
+    for part, words, doc_ends, ends in itertools.chain.from_iterable(map(_parts, batches)):
+        hashes = words.to_numpy(False).view(np.uint64)
+        owner = np.repeat(np.arange(len(part)), np.diff(doc_ends))
+        number = np.arange(doc_ends[-1]) - doc_ends[:-1][owner]
+        start, size = ends[:-1], np.diff(ends)
+        longest = int(size.max(initial=0))
+        powers, inverse = _powers(BASE, longest), _powers(INVERSE, longest)
+        place = np.arange(len(hashes)) - np.repeat(start, size)
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers[place], dtype=np.uint64)])
+        whole = _spread(sums[start + size] - sums[start], size)
+        halves = []
+        for half in (size // 2, (size - 1).clip(0) // 2):
+            head = sums[start + half] - sums[start]
+            tail = (sums[start + size] - sums[start + size - half]) * inverse[size - half]
+            halves += [_spread(head, 2 * half), _spread(tail, 2 * half + 1)]
+        halves = np.stack(halves, axis=1)
+        some = np.flatnonzero(size > 0)
+        yield pa.RecordBatch.from_arrays(
+            [
+                part.column("doc_id").take(pa.array(owner[some])), part.column("version").take(pa.array(owner[some])),
+                pa.array(number[some].astype(np.int32)), pa.array(size[some].astype(np.int32)), pa.array(whole[some]),
+                pa.ListArray.from_arrays(np.arange(0, 4 * len(some) + 1, 4, dtype=np.int32), pa.array(halves[some].ravel())),
+            ],
+            ["doc_id", "version", "line", "n_words", "whole", "halves"],
+        )
 
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lines = batch.column("lines")
-            doc_ends, inner = lines.offsets.to_numpy().astype(np.int64), lines.values
-            ends = inner.offsets.to_numpy().astype(np.int64)
-            hashes = inner.values.to_numpy(False).view(np.uint64)
-            owner = np.repeat(np.arange(len(batch)), np.diff(doc_ends))
-            number = np.arange(doc_ends[0], doc_ends[-1]) - doc_ends[:-1][owner]
-            start, size = ends[:-1][doc_ends[0]:doc_ends[-1]], np.diff(ends)[doc_ends[0]:doc_ends[-1]]
-            longest = int(size.max(initial=0))
-            powers, inverse = _powers(BASE, longest), _powers(INVERSE, longest)
-            place = np.arange(len(hashes)) - np.repeat(ends[:-1], np.diff(ends)) + ends[0] if len(hashes) else np.zeros(0, np.int64)
-            sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes * powers[place], dtype=np.uint64)])
-            whole = _spread(sums[start + size] - sums[start], size)
-            halves = []
-            for half in (size // 2, (size - 1).clip(0) // 2):
-                head = sums[start + half] - sums[start]
-                tail = (sums[start + size] - sums[start + size - half]) * inverse[size - half]
-                halves += [_spread(head, 2 * half), _spread(tail, 2 * half + 1)]
-            halves = np.stack(halves, axis=1)
-            some = np.flatnonzero(size > 0)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").take(pa.array(owner[some])), batch.column("version").take(pa.array(owner[some])),
-                    pa.array(number[some].astype(np.int32)), pa.array(size[some].astype(np.int32)), pa.array(whole[some]),
-                    pa.ListArray.from_arrays(np.arange(0, 4 * len(some) + 1, 4, dtype=np.int32), pa.array(halves[some].ravel())),
-                ],
-                ["doc_id", "version", "line", "n_words", "whole", "halves"],
-            )
 
+def line_keys(docs: DataFrame) -> DataFrame:
+    """Every line with a word: its document, ``line`` number, ``n_words``, ``whole`` hash and ``halves``."""
     return numbered_lines(docs).mapInArrow(
-        hash_lines, "doc_id long, version long, line int, n_words int, whole long, halves array<long>"
+        hashed_lines, "doc_id long, version long, line int, n_words int, whole long, halves array<long>"
     )
 
 

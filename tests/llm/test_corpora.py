@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,25 @@ def test_repeated_lines_equal_brute_force(spark):
     assert kept[0] == texts[0] and kept[2] == "ok\nyes" and 4 not in kept and kept[5] is None and 3 not in kept
 
 
+def test_lines_are_hashed_a_limited_number_of_words_at_a_time():
+    words = np.arange(4_000_000)  # 40,000 lines of 100 words in 4,000 documents
+    inner = pa.ListArray.from_arrays(np.arange(0, 4_000_001, 100, dtype=np.int32), pa.array(words))
+    nested = pa.ListArray.from_arrays(np.arange(0, 40_001, 10, dtype=np.int32), inner)
+    ids = pa.array(np.arange(4_000))
+    batch = pa.RecordBatch.from_arrays([ids, ids, nested], ["doc_id", "version", "lines"])
+    alone = list(lines.hashed_lines(batch.slice(i, 1) for i in range(0, 4_000, 500)))
+    tracemalloc.start()
+    try:
+        found = list(lines.hashed_lines(iter([batch])))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < words.nbytes
+    rows = pa.Table.from_batches(found)
+    assert rows.num_rows == 40_000
+    assert pa.Table.from_batches(alone).to_pylist() == [r for r in rows.to_pylist() if r["doc_id"] % 500 == 0]
+
+
 def test_short_and_unspaced_lines_are_removed_across_documents(spark):
     # Made-up texts that share boilerplate of three words, and a passage in a script without spaces.
     texts = ["All rights reserved.\nfirst", "second\nAll rights reserved.", "春天的花园里开满了花。\n一", "二\n春天的花园里开满了花。"]
