@@ -8,8 +8,11 @@ a small driver thread pool); only centres, scales and counts reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -28,6 +31,8 @@ from segmentry.schema import KMEANS_PRESETS, KMEANS_SEED, MOVEMENT_FEATURES, SEG
 # the tolerance; the cap is above MLlib's default of 20 so that final centres
 # are (near) the means of their members.
 KMEANS_MAX_ITER = 100
+KMEANS_TOLERANCE = 1e-4  # MLlib's default
+START_ROWS = 250_000  # of a segment, for the first centres of a sweep
 
 
 def models_for(models: dict[tuple[str, int], CentreModel], name: str) -> dict[int, CentreModel]:
@@ -207,12 +212,64 @@ def centre_table(spark, models: dict[int, CentreModel], members: DataFrame) -> D
     )
 
 
+def nearest_sums(points: DataFrame, features: list[str], scales: list[float], fits: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For the centres of each of ``fits``: how many ``points`` are nearest, their squared distances and features summed.
+
+    All fits share one pass. Tasks sum up their own points, so only a few numbers per centre are moved.
+    """
+    width = 2 + len(features)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {k: np.zeros((len(centres), width)) for k, centres in fits.items()}
+        for batch in batches:
+            xs = [batch.column(f).to_numpy(zero_copy_only=False) / s if s else np.zeros(len(batch)) for f, s in zip(features, scales)]
+            for k, centres in fits.items():
+                least, nearest = np.full(len(batch), np.inf), np.zeros(len(batch), np.int64)
+                for i, centre in enumerate(centres):
+                    distance = sum((x - c) ** 2 for x, c in zip(xs, centre))
+                    nearest[distance < least] = i
+                    np.minimum(least, distance, out=least)
+                for column, values in enumerate([None, least, *xs]):
+                    totals[k][:, column] += np.bincount(nearest, values, len(centres))
+        rows = [(k, i, *row) for k, total in totals.items() for i, row in enumerate(total.tolist())]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], ["k", "cluster", *columns])
+
+    columns = [f"sum_{i}" for i in range(width)]
+    sums = points.select(*features).mapInArrow(add_up, "k long, cluster long, " + ", ".join(f"{c} double" for c in columns))
+    found = {k: np.zeros((len(centres), width)) for k, centres in fits.items()}
+    for k, cluster, *row in sums.groupBy("k", "cluster").agg(*[F.sum(c) for c in columns]).collect():
+        found[k][cluster] = row
+    return found
+
+
+def settled_costs(points: DataFrame, features: list[str], scales: list[float], fits: dict[int, np.ndarray],
+                  max_iter: int = KMEANS_MAX_ITER) -> dict[int, float]:
+    """The cost of each of ``fits`` over all ``points``, once its centres are the means of the points nearest to them.
+
+    Centres move until none moves further than KMEANS_TOLERANCE, or ``max_iter`` times.
+    """
+    fits, costs = dict(fits), {}
+    for step in range(max_iter + 1):
+        for k, sums in nearest_sums(points, features, scales, fits).items():
+            n = sums[:, :1]
+            means = np.where(n > 0, sums[:, 2:] / np.maximum(n, 1), fits[k])
+            if step == max_iter or np.linalg.norm(means - fits[k], axis=1).max() <= KMEANS_TOLERANCE:
+                costs[k] = float(sums[:, 1].sum())
+                del fits[k]
+            else:
+                fits[k] = means
+        if not fits:
+            break
+    return costs
+
+
 def elbow_costs(rows: DataFrame, features: list[str], ks=range(2, 10), seed: int = KMEANS_SEED,
-                max_iter: int = KMEANS_MAX_ITER, segments=None):
+                max_iter: int = KMEANS_MAX_ITER, segments=None, start_rows: int = START_ROWS):
     """Cost of a k-means fit for each k per segment, over the segment's scaled points.
 
-    Each segment's scaled points are persisted once and reused by all fits;
-    the costs of all k are then summed in a single pass over the points.
+    Each segment's points are persisted once and reused by all fits. Where
+    there are more than ``start_rows``, MLlib finds the first centres on about
+    so many of them; the fits of all k then go on together over all points.
     Returns a list of (party_size, k, n_rows, cost).
     """
     sizes = sorted(SEGMENTS if segments is None else segments)
@@ -220,23 +277,23 @@ def elbow_costs(rows: DataFrame, features: list[str], ks=range(2, 10), seed: int
 
     def run(size: int):
         seg = rows.filter(F.col(SEGMENT_COLUMN) == size).select(*[as_double(f).alias(f) for f in features])
-        scaler = Pipeline(stages=[
-            VectorAssembler(inputCols=features, outputCol="unscaled_features"),
-            StandardScaler(inputCol="unscaled_features", outputCol="features", withMean=False, withStd=True),
-        ]).fit(seg)
-        std = list(scaler.stages[1].std.toArray())
-        points = scaler.transform(seg).select(*features, "features").persist(StorageLevel.MEMORY_AND_DISK)
+        points = seg.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fits = {}
-            for k in ks:
-                km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(points)
-                fits[k] = {i: [float(v) for v in c] for i, c in enumerate(km.clusterCenters())}
-            xs = [scaled(F.col(f), F.lit(float(s))) for f, s in zip(features, std)]
-            costs = points.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                *[F.sum(nearest_of(xs, c)["distance"]).alias(f"k{k}") for k, c in fits.items()],
-            ).collect()[0]
-            return [(size, k, int(costs["n_rows"]), float(costs[f"k{k}"] or 0.0)) for k in fits]
+            n_rows = points.count()
+            scaler = Pipeline(stages=[
+                VectorAssembler(inputCols=features, outputCol="unscaled_features"),
+                StandardScaler(inputCol="unscaled_features", outputCol="features", withMean=False, withStd=True),
+            ]).fit(points)
+            some = points.sample(start_rows / n_rows, seed) if n_rows > start_rows else points
+            some = scaler.transform(some).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                start = lambda k: KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(some).clusterCenters()
+                fits = {k: np.array(start(k)) for k in ks}
+            finally:
+                some.unpersist()
+            more = max_iter if n_rows > start_rows else 0  # these fits have seen all points
+            costs = settled_costs(points, features, list(scaler.stages[1].std.toArray()), fits, more)
+            return [(size, k, n_rows, costs[k]) for k in ks]
         finally:
             points.unpersist()
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from segmentry.operators import clustering
+from segmentry.schema import MIXED_FEATURES
 from tests.helpers import player_rows
 
 
@@ -38,8 +40,6 @@ def test_planted_clusters_are_recovered(spark):
 
 
 def test_elbow_costs_are_bounded(spark):
-    from segmentry.schema import MIXED_FEATURES
-
     df, _ = planted(spark, 1, 3, per=20)
     rows = clustering.movement_rows(df).withColumn("player_dmg", F.lit(10)).withColumn("player_kills", F.lit(1))
     out = clustering.elbow_costs(rows, MIXED_FEATURES, ks=[2, 3], segments=[1]).collect()
@@ -58,3 +58,16 @@ def test_empty_segment_is_named(spark):
     df = player_rows(spark, [dict(party_size=1), dict(party_size=4)])
     with pytest.raises(ValueError, match="duo"):
         require_segments(df, "training")
+
+
+def test_fits_that_start_on_few_rows_settle_on_all(spark):
+    places = [(0.0, 0.0), (1000.0, 0.0), (0.0, 4000.0)]
+    points = [(x + i % 7, y + i % 11, 0, 0) for i in range(600) for x, y in places]
+    columns = ["player_dist_ride double", "player_dist_walk double", "player_dmg int", "player_kills int"]
+    rows = spark.createDataFrame([(1, *p) for p in points], "party_size int, " + ", ".join(columns))
+    out = clustering.elbow_costs(rows, MIXED_FEATURES, ks=[3], segments=[1], start_rows=60).collect()
+    x = np.array(points, float)[:, :2]
+    x /= x.std(axis=0, ddof=1)
+    want = sum(((x[i::3] - x[i::3].mean(axis=0)) ** 2).sum() for i in range(3))
+    assert [(r["party_size"], r["k"], r["n_rows"]) for r in out] == [(1, 3, 1800)]
+    assert out[0]["cost"] == pytest.approx(want, rel=1e-6)
