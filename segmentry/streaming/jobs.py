@@ -24,6 +24,7 @@ from segmentry.functions import rules
 from segmentry.models import CentreModel
 from segmentry.operators import clustering
 from segmentry.schema import SEGMENT_COLUMN
+from segmentry.session import list_in_few_tasks
 from segmentry.sources import landed, parts
 from segmentry.sources.files import numbered_lines, text_rows
 
@@ -50,6 +51,7 @@ def ingest_landed_files(spark: SparkSession, landing_root: str, table: str, chec
     one part of ``table``, which holds good and malformed lines alike: see
     :func:`ingested_players` and :func:`ingested_quarantine`.
     """
+    list_in_few_tasks(spark)
     reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
