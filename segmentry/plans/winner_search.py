@@ -38,11 +38,11 @@ def logistic_pipeline(columns: list[str], form: str = "raw", penalty: float = 0.
 
 
 def _margin(model: PipelineModel, form: str) -> Column:
-    """The model's log odds, which rank rows as its probability does."""
-    vector = l2_normalized(WINNER_FEATURES) if form == "normalized" else assemble(WINNER_FEATURES)
-    weights = F.array(*[F.lit(float(w)) for w in model.stages[-1].coefficients])
-    terms = F.zip_with(vector, weights, lambda x, w: x * w)
-    return F.aggregate(terms, F.lit(float(model.stages[-1].intercept)), lambda total, term: total + term)
+    """The model's log odds from the vector ``form``, which rank rows as its probability does."""
+    total = F.lit(float(model.stages[-1].intercept))
+    for i, weight in enumerate(model.stages[-1].coefficients):
+        total += F.col(form)[i] * F.lit(float(weight))
+    return total
 
 
 def _areas(scored: list[DataFrame]) -> dict[str, float | None]:
@@ -56,7 +56,8 @@ def _areas(scored: list[DataFrame]) -> dict[str, float | None]:
 def _scored(rows: DataFrame, models: dict[str, tuple[PipelineModel, str]]) -> DataFrame:
     """``rows`` once for each of ``models`` (by case), with its score."""
     scores = F.array(*[F.struct(F.lit(case).alias("case"), _margin(m, form).alias("score")) for case, (m, form) in models.items()])
-    return rows.select(clf.LABEL, F.inline(scores))
+    vectors = rows.select(clf.LABEL, assemble(WINNER_FEATURES).alias("raw"), l2_normalized(WINNER_FEATURES).alias("normalized"))
+    return vectors.select(clf.LABEL, F.inline(scores))
 
 
 def search_logistic(rows: DataFrame, folds: int = N_FOLDS) -> tuple[list[tuple], dict[int, PipelineModel]]:
